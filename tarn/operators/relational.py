@@ -154,35 +154,44 @@ def dense_grid_counts(df: DataFrame, row_keys: Sequence[str], col_key: str,
     return wide.select(*row_keys, F.inline(pairs)).select(col_key, *row_keys, name)
 
 
-def profile(df: DataFrame, relative_error: float = 0.01, accuracy: int = 10_000) -> DataFrame:
-    """Column profile in one aggregation pass, reshaped to a row per column.
-
-    count, nulls, distinct (HyperLogLog++ with ``relative_error``), min and max
-    as text, exact mean and sample standard deviation for numeric columns and
-    approximate quartiles (Greenwald-Khanna with ``accuracy``)."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
+def profile(df: DataFrame, relative_error: float = 0.02, accuracy: int = 10_000) -> DataFrame:
+    """Column profile reshaped to a row per column.
+
+    One aggregation pass computes count, min and max (as text), exact mean
+    and sample standard deviation for numeric columns and approximate
+    quartiles (Greenwald-Khanna with ``accuracy``). A second pass unpivots a
+    64-bit hash of every value into (column, hash) pairs and estimates the
+    distinct count per column with a single HyperLogLog++ aggregate of
+    ``relative_error``; both passes combine map-side, so only one small
+    buffer per task and column is shuffled."""
     fields = df.schema.fields
+    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         numeric = isinstance(f.dataType, NumericType)
         aggs += [F.count(c).alias(f"c{i}"),
-                 F.approx_count_distinct(c, relative_error).alias(f"d{i}"),
                  F.min(c).cast("string").alias(f"lo{i}"),
                  F.max(c).cast("string").alias(f"hi{i}")]
         if numeric:
             aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
                      F.percentile_approx(c.cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"q{i}")]
     wide = df.agg(*aggs)
+    hashed = F.array(*[F.struct(F.lit(i).alias("i"),
+                                F.when(F.col(f"`{f.name}`").isNotNull(),
+                                       F.xxhash64(F.col(f"`{f.name}`"))).alias("h"))
+                       for i, f in enumerate(fields)])
+    distinct = (df.select(F.inline(hashed)).groupBy("i")
+                .agg(F.approx_count_distinct("h", relative_error).alias("distinct")))
     rows = []
     for i, f in enumerate(fields):
         numeric = isinstance(f.dataType, NumericType)
         none = F.lit(None).cast("double")
         rows.append(F.struct(
+            F.lit(i).alias("i"),
             F.lit(f.name).alias("column"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"c{i}").alias("count"),
             (F.col("__rows") - F.col(f"c{i}")).alias("nulls"),
-            F.col(f"d{i}").alias("distinct"),
             F.col(f"lo{i}").alias("min"),
             F.col(f"hi{i}").alias("max"),
             (F.col(f"m{i}") if numeric else none).alias("mean"),
@@ -191,7 +200,11 @@ def profile(df: DataFrame, relative_error: float = 0.01, accuracy: int = 10_000)
             (F.col(f"q{i}")[1] if numeric else none).alias("p50"),
             (F.col(f"q{i}")[2] if numeric else none).alias("p75"),
         ))
-    return wide.select(F.inline(F.array(*rows)))
+    long = wide.select(F.inline(F.array(*rows)))
+    return (long.join(distinct, "i", "left")
+            .select("column", "data_type", "count", "nulls",
+                    F.coalesce("distinct", F.lit(0)).alias("distinct"),
+                    "min", "max", "mean", "stddev", "p25", "p50", "p75"))
 
 
 def is_text(df: DataFrame, col: str) -> bool:
