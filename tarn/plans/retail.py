@@ -228,7 +228,8 @@ class RetailFeeds:
 
     def _bronze(self, feed: str, schema, table: str) -> None:
         ingest.ingest_files(self.spark, f"{self.landing}/{feed}", schema, self.path(table),
-                            self.checkpoint(table), max_files=self.max_files, name=None)
+                            self.checkpoint(table), max_files=self.max_files,
+                            relative_to=self.landing)
 
     def _has(self, table: str) -> bool:
         try:

@@ -89,10 +89,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 def ingest_files(spark: SparkSession, landing: str, schema: StructType, table: str,
                  checkpoint: str, fmt: str = "json", trigger: str = "available_now",
                  max_files: int | None = None, max_bytes: int | None = None,
-                 name: str | None = None, wait: bool = True) -> StreamingQuery:
+                 name: str | None = None, wait: bool = True,
+                 relative_to: str | None = None) -> StreamingQuery:
     """Append newly landed files, with load time and source file, to a
-    bronze Parquet table. Each file is loaded once however often this runs."""
-    rows = with_audit(file_stream(spark, landing, schema, fmt, max_files, max_bytes), landing)
+    bronze Parquet table. Each file is loaded once however often this runs.
+
+    ``source_file`` is the file's path below ``relative_to`` (default: the
+    landing folder itself)."""
+    rows = with_audit(file_stream(spark, landing, schema, fmt, max_files, max_bytes),
+                      relative_to or landing)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     q = start(writer, trigger, name=name, path=table)
