@@ -471,3 +471,62 @@ GROUP BY OriginAirportCode, DestAirportCode ORDER BY delayed DESC, origin, dest"
 FLIGHTS_BRONZE_LOAD_SQL = "SELECT * FROM flights"
 
 WEATHER_BRONZE_LOAD_SQL = "SELECT * FROM weather"
+
+
+# ------------------------------------------- user functions and CSV round trip
+
+def dep_hour_functions(spark: SparkSession, root: str) -> DataFrame:
+    """The departure-hour rule through a stored SQL function, a row-wise and
+    a batch-wise Python function, all called from SQL over the distinct
+    scheduled departure times."""
+    from tarn.functions import udfs
+    names = udfs.register_hour_functions(spark)
+    (flights(spark, root).where(F.col("CRSDepTime").isNotNull())
+     .select(F.col("CRSDepTime").alias("t")).distinct()
+     .createOrReplaceTempView("dep_times"))
+    return spark.sql(
+        f"SELECT t AS crs_dep_time, {names['sql']}(t) AS hour_sql, {names['text']}(t) AS hour_text, "
+        f"{names['batch']}(t) AS hour_batch FROM dep_times")
+
+
+def airport_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Airport display labels from a stored SQL function that later sessions
+    can call as well."""
+    from tarn.functions import udfs
+    fn = udfs.create_airport_label_function(spark)
+    airports(spark, root).createOrReplaceTempView("airport_lookup")
+    return spark.sql(f"SELECT airport_code, {fn}(airport_name, hub) AS label FROM airport_lookup")
+
+
+def flights_csv_parity(spark: SparkSession, root: str, table: str = "flights_csv") -> DataFrame:
+    """Export flights as CSV with a header and read it back untyped, with
+    inferred types and with the declared schema (registered as a table)."""
+    path = work_dir(spark, "flights_csv")
+    files.csv_sink(flights(spark, root), path)
+    modes = [("untyped", files.csv_scan(spark, path)),
+             ("inferred", files.csv_scan_inferred(spark, path)),
+             ("declared", files.register_table(spark, table, path, fmt="csv",
+                                               schema=schemas.FLIGHTS,
+                                               options={"header": "true"}))]
+    out = None
+    for mode, df in modes:
+        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(mode).alias("mode"), "rows",
+            F.lit(files.text_columns(df)).cast("int").alias("text_columns"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+DEP_HOUR_FUNCTIONS_SQL = """
+SELECT t AS crs_dep_time, floor(TRY_CAST(t AS BIGINT) / 100)::BIGINT AS hour_sql,
+       CAST(floor(TRY_CAST(t AS BIGINT) / 100)::BIGINT AS VARCHAR) AS hour_text,
+       floor(TRY_CAST(t AS BIGINT) / 100)::INT AS hour_batch
+FROM (SELECT DISTINCT CRSDepTime AS t FROM flights WHERE CRSDepTime IS NOT NULL)"""
+
+AIRPORT_LABELS_SQL = """
+SELECT airport_code, CASE WHEN hub THEN 'Hub: ' || airport_name ELSE 'Airport: ' || airport_name END
+       AS label FROM airports"""
+
+FLIGHTS_CSV_PARITY_SQL = """
+SELECT mode, (SELECT count(*) FROM flights) AS rows, text_columns
+FROM (VALUES ('untyped', 20), ('inferred', 5), ('declared', 7)) m(mode, text_columns)"""
