@@ -530,3 +530,16 @@ SELECT airport_code, CASE WHEN hub THEN 'Hub: ' || airport_name ELSE 'Airport: '
 FLIGHTS_CSV_PARITY_SQL = """
 SELECT mode, (SELECT count(*) FROM flights) AS rows, text_columns
 FROM (VALUES ('untyped', 20), ('inferred', 5), ('declared', 7)) m(mode, text_columns)"""
+
+
+def weather_by_airport_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned readings per airport, month, day and hour: the weather side of
+    the gold join as it is pre-aggregated for route reports."""
+    return (clean_weather(weather(spark, root))
+            .groupBy("AirportCode", "Month", "Day", "Hour")
+            .agg(F.count(F.lit(1)).alias("readings")))
+
+
+WEATHER_BY_AIRPORT_HOUR_SQL = f"""
+SELECT AirportCode, Month, Day, Hour, count(*) AS readings FROM ({_SILVER_WEATHER_SQL})
+GROUP BY AirportCode, Month, Day, Hour"""

@@ -397,3 +397,25 @@ LATEST_RUN_EVENTS_SQL = """
 SELECT * FROM run_log WHERE origin.update_id = (
   SELECT origin.update_id FROM run_log WHERE event_type = 'create_update'
   ORDER BY timestamp DESC, id DESC LIMIT 1)"""
+
+_MEDIAN_FILE = """
+SELECT f FROM (SELECT f, row_number() OVER (ORDER BY f) AS rn, count(*) OVER () AS n
+               FROM (SELECT DISTINCT arrival_file AS f FROM customer_feed))
+WHERE rn = (n - 1) // 2 + 1"""
+
+_TARGET = _CURRENT.replace(
+    "FROM customer_feed",
+    f"FROM (SELECT * FROM customer_feed WHERE arrival_file < ({_MEDIAN_FILE})) customer_feed")
+
+CUSTOMER_MERGE_BATCH_SQL = f"""
+WITH t AS ({_TARGET}),
+s AS (SELECT DISTINCT customer_id, name, email, address, city, state, zip_code, operation, timestamp
+      FROM customer_feed WHERE arrival_file = ({_MEDIAN_FILE}))
+SELECT t.* FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.customer_id = t.customer_id)
+UNION ALL
+SELECT t.customer_id, s.name, s.email, s.address, s.city, s.state, s.zip_code, s.timestamp
+FROM t JOIN s ON s.customer_id = t.customer_id WHERE NOT coalesce(s.operation = 'DELETE', false)
+UNION ALL
+SELECT s.customer_id, s.name, s.email, s.address, s.city, s.state, s.zip_code, s.timestamp FROM s
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.customer_id = s.customer_id)
+  AND NOT coalesce(s.operation = 'DELETE', false)"""
