@@ -209,3 +209,36 @@ def profile(df: DataFrame, relative_error: float = 0.02, accuracy: int = 10_000)
 
 def is_text(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, StringType)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert columns to the given types; text that does not convert
+    becomes NULL instead of failing the job."""
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
+                       for c in df.columns])
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop a row when any of ``cols`` is NULL."""
+    return df.na.drop("any", subset=list(cols))
+
+
+def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Replace NULL in chosen columns with a per-column value."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(values[c])).alias(c) if c in values
+                       else F.col(c) for c in df.columns])
+
+
+def replace_sentinels(df: DataFrame, mapping: Mapping[str, Mapping[object, object]]) -> DataFrame:
+    """Swap exact marker values per column (case and spaces count)."""
+    out = []
+    for c in df.columns:
+        if c in mapping:
+            expr = None
+            for old, new in mapping[c].items():
+                expr = (F.when(F.col(c) == F.lit(old), F.lit(new)) if expr is None
+                        else expr.when(F.col(c) == F.lit(old), F.lit(new)))
+            out.append(expr.otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)

@@ -19,7 +19,6 @@ runs the incremental version over landing folders with checkpoints.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 from tarn.functions.scalar import epoch_seconds_to_timestamp
 from tarn.operators import cdc
 from tarn.operators import quality as dq
-from tarn.operators import relational as rel
 from tarn.operators import tables as tb
 from tarn.sources import files, schemas
 from tarn.streaming import cdc as scdc

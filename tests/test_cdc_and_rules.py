@@ -7,7 +7,6 @@ from tarn.session import work_dir
 from tarn.streaming import cdc as scdc
 from tarn.streaming import ingest
 
-from conftest import rows
 
 COLS = "customer_id bigint, name string, email string, address string, city string, " \
        "state string, zip_code string, operation string, timestamp bigint, source_file string"
