@@ -52,20 +52,40 @@ class VersionedTable:
         self._log: list[dict] | None = None
 
     # ------------------------------------------------------------ log
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
     def _log_records(self) -> list[dict]:
+        """Commit records, read straight from storage (no Spark job)."""
         if self._log is None:
-            try:
-                rows = self.spark.read.text(f"{self.root}/log/*.json").collect()
-            except Exception:
-                rows = []
-            self._log = sorted((json.loads(r.value) for r in rows),
-                               key=lambda r: (r["version"], r["kind"]))
+            fs, log_dir = self._fs(f"{self.root}/log")
+            records = []
+            if fs.exists(log_dir):
+                jvm = self.spark.sparkContext._jvm
+                for status in fs.listStatus(log_dir):
+                    name = status.getPath().getName()
+                    if not name.endswith(".json"):
+                        continue
+                    stream = fs.open(status.getPath())
+                    try:
+                        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    finally:
+                        stream.close()
+                    records.append(json.loads(text))
+            self._log = sorted(records, key=lambda r: (r["version"], r["kind"]))
         return self._log
 
     def _write_log(self, record: dict) -> None:
-        name = f"{record['version']:020d}-{record['kind']}-{uuid.uuid4().hex[:8]}"
-        (self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.root}/log/{name}.json"))
+        """One small JSON file per record; creation fails if the name exists."""
+        name = f"{record['version']:020d}-{record['kind']}-{uuid.uuid4().hex[:8]}.json"
+        fs, path = self._fs(f"{self.root}/log/{name}")
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
         self._log = None
 
     def commits(self) -> list[dict]:
