@@ -21,7 +21,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a dataset folder (columnar, pushdown-capable)."""
+    """Read one table of a dataset folder (columnar, pushdown-capable).
+
+    Timestamps in the tables are UTC instants and dates derive from them in
+    UTC, so the session time zone is pinned to UTC for the jobs."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 
