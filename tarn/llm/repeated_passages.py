@@ -1,19 +1,18 @@
 """Removal of passages that earlier documents hold too, by prefix doubling.
 
 A suffix array finds repeats by sorting all text positions. Prefix doubling
-builds it from equal ranks: positions are ranked by a short string that starts
-there, then by pairs of ranks at a growing distance, and a position leaves as
-soon as its rank is unique. Here Spark sorts the (rank, position) pairs, and
-three choices keep the sort a small multiple of the text:
+builds it from ranks of short strings, then of strings that reach further, and
+a position leaves as soon as its rank is unique. Here Spark sorts the (rank,
+position) pairs, and three choices keep the sort a small multiple of the text:
 
 * Positions are sampled by content. Of every ``length`` bytes, the position
   whose short string has the smallest hash stands for the whole. Equal strings
   choose equal positions, so no repeat is missed, and about one byte in
   sixteen is sorted.
-* The first rank is that short string (19 bytes for a length of 50). The
-  second pairs it with the whole stretch of text that the position stands for,
-  up to 81 bytes. Only where stretches differ does a third round rank each
-  string of the full length.
+* A sampled position stands for a run of up to 32 string starts. If all text of
+  a run equals that of an earlier document, the run is settled at once. Only
+  where texts differ is it split, and ranked again by what the strings of each
+  part have in common: for a length of 50, ranks reach 19, 43 and 50 bytes.
 * Within a piece of a batch, only the earliest holder of a rank is sorted
   against the others; the rest are settled already. A passage copied into a
   third of all documents reaches the sort once per piece."""
@@ -24,54 +23,66 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tarn.llm.bytetext import ByteText, mix, pieces, signed
 
-# A run is a range of string starts in one text, as start * 64 + (count - 1) * 2,
-# plus 1 once an equal string is known from another text. No run is over 32 long.
-_ROW = "rank long, part long, doc_id long, run long, apart long"
-_INDEX_BITS = np.uint64((1 << 28) - 1)
+# A run of string starts in one text: first start, number of starts, distance
+# from the first start to the sampled position, and a mark once it is settled.
+_START, _COUNT, _AHEAD = 34, 6, 1
+# What differs between neighbouring rows stands together, which compresses best.
+_ROW = "doc_id long, apart long, rank long, part long, run long"
+_INDEX = np.uint64((1 << 28) - 1)
+# Ranks that a later round looks behind keep 48 bits, to shuffle less.
+_RANK = np.uint64((1 << 64) - (1 << 16))
 
 
-def _short(length: int) -> int:
-    """Bytes of the first rank: the sample window is a power of two, 32 at most."""
+def _width(length: int) -> int:
+    """String starts that one sampled position can stand for."""
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    return length + 1 - min(32, 1 << int(np.log2(2 * length / 3)))
+    return min(32, 1 << int(np.log2(2 * length / 3)))
 
 
-def sampled_runs(text: ByteText, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rank, text index, first string start (in its text) and number of starts
-    of each sampled position."""
-    short, n = _short(length), len(text.data)
+def _packed(start: np.ndarray, count: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    return start << _START | count << _COUNT | ahead << _AHEAD
+
+
+def _unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return run >> _START, run >> _COUNT & int(_INDEX), run >> _AHEAD & 31
+
+
+def sampled_runs(text: ByteText, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank, text index and run of each sampled position, in text order."""
+    width, n = _width(length), len(text.data)
+    short = length + 1 - width
     if n < length:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2
+    if n > int(_INDEX):
+        raise ValueError("a text is longer than 256 MB")
     at = np.arange(n - short + 1)
     rank = text.hashes(at, at + short)
-    if n > int(_INDEX_BITS):
-        raise ValueError("a text is longer than 256 MB")
-    least = (rank & ~_INDEX_BITS) | at.astype(np.uint64)
-    width = 1
-    while width <= length - short:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
+    least = (rank & ~_INDEX) | at.astype(np.uint64)
+    step = 1
+    while step < width:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
     end = np.repeat(text.offsets[1:], np.diff(text.offsets))
     start = np.flatnonzero(np.arange(n - length + 1) + length <= end[:n - length + 1])
-    chosen = (least[start] & _INDEX_BITS).astype(np.int64)
+    chosen = (least[start] & _INDEX).astype(np.int64)
     first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1])[:len(chosen)])
-    doc = text.text_of(start[first])
-    return rank[chosen[first]], doc, start[first] - text.offsets[doc], np.diff(np.append(first, len(chosen)))
+    doc, count = text.text_of(start[first]), np.diff(np.append(first, len(chosen)))
+    return rank[chosen[first]], doc, _packed(start[first] - text.offsets[doc], count, chosen[first] - start[first])
 
 
-def _rows(rank: np.ndarray, part: np.ndarray, doc_id: np.ndarray, run: np.ndarray,
-          settled: bool) -> pa.RecordBatch:
+def _rows(rank: np.ndarray, part: np.ndarray, doc_id: np.ndarray, run: np.ndarray, settle: bool) -> pa.RecordBatch:
     """Rows for the next sort. Of equal (rank, part), those after the smallest
-    doc_id are marked and keep apart from the sort. The smallest is marked as
-    well if being shared is all that counts (not ``settled``)."""
-    key = mix(rank ^ mix(part))
+    doc_id are marked and keep apart from the sort. Unless a mark is to
+    ``settle`` a run, the smallest is marked as well, since it is shared."""
+    key = mix(rank * np.uint64(3) + part)
     order = np.lexsort((doc_id, key))
     new = np.append(True, key[order][1:] != key[order][:-1])[:len(order)]
     group = np.cumsum(new) - 1
@@ -79,69 +90,106 @@ def _rows(rank: np.ndarray, part: np.ndarray, doc_id: np.ndarray, run: np.ndarra
     later = np.zeros(len(order), bool)
     later[order] = doc_id[order] > smallest[group]
     known = later
-    if not settled:
+    if not settle:
         shared = np.bincount(group, weights=later[order], minlength=len(smallest)) > 0
         known = np.zeros(len(order), bool)
         known[order] = shared[group]
     return pa.RecordBatch.from_arrays(
-        [pa.array(signed(rank)), pa.array(signed(part)), pa.array(doc_id), pa.array(run | known),
-         pa.array(doc_id, mask=~later)], names=["rank", "part", "doc_id", "run", "apart"])
+        [pa.array(doc_id), pa.array(doc_id, mask=~later), pa.array(signed(rank)), pa.array(signed(part)),
+         pa.array(run | known)], names=["doc_id", "apart", "rank", "part", "run"])
 
 
 def _first_round(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ranks of all sampled positions. To keep these many rows small, a run is
+    given by its place in the text's list of runs."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, text in pieces(batch.column("text")):
-                rank, doc, start, count = sampled_runs(text, length)
-                yield _rows(rank, np.zeros_like(rank), ids[first + doc], start * 64 + (count - 1) * 2, False)
+                rank, doc, _ = sampled_runs(text, length)
+                nth = np.arange(len(doc)) - np.searchsorted(doc, doc)
+                yield _rows(rank & _RANK, np.zeros_like(rank), ids[first + doc], nth << 1, False)
     return work
 
 
-def _found(batch: pa.RecordBatch, first: int, text: ByteText) -> tuple[np.ndarray, ...]:
-    """The collected (rank, run) pairs of some rows: rank, text index, run."""
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with the text compressed, since every round reads it from
+    one shuffle."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        data = [pack(text or b"") for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary()), batch.column("row")],
+                                         names=["doc_id", "text", "row"])
+
+
+def _texts(batch: pa.RecordBatch, step: int = 256) -> Iterator[tuple[int, ByteText]]:
+    """The texts of a batch in pieces, read a few rows at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for at in range(0, len(batch), step):
+        data = [unpack(text) for text in batch.column("text").slice(at, step).to_pylist()]
+        yield from ((at + first, text) for first, text in pieces(pa.array(data, pa.large_binary())))
+
+
+def _found(batch: pa.RecordBatch, first: int, text: ByteText) -> tuple[np.ndarray, np.ndarray]:
+    """The collected runs of some rows, in text order: text index, run."""
     lists = batch.column("found").slice(first, len(text))
-    pairs = lists.flatten()
     doc = np.repeat(np.arange(len(text)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    rank, run = (pairs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-    return rank.view(np.uint64), doc, run
+    run = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    order = np.lexsort((run, doc))
+    return doc[order], run[order]
 
 
-def _later_round(length: int, whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pair each rank with what follows: the ``whole`` stretch of a run, or each
-    string in it. Runs that are settled pass through."""
+def _joined(doc: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Settled runs, with those that follow on each other made one."""
+    start, count, _ = _unpacked(run)
+    new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + count[:-1]))[:len(doc)]
+    first = np.flatnonzero(new)
+    total = np.add.reduceat(count, first) if len(first) else count
+    return doc[first], _packed(start[first], total, 0 * total) | 1
+
+
+def _later_round(length: int, block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Split open runs by blocks of distances to the sampled position, and rank
+    each part by the text that all strings of its block share. Settled runs
+    pass through."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, text in pieces(batch.column("text")):
-                rank, doc, run = _found(batch, first, text)
-                if whole:
-                    run = run & ~1
-                else:
-                    done = (run & 1) == 1
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(signed(rank[done])), pa.array(run[done]), pa.array(ids[first + doc[done]]),
-                         pa.array(run[done]), pa.array(ids[first + doc[done]])],
-                        names=["rank", "part", "doc_id", "run", "apart"])
-                    rank, doc, run = rank[~done], doc[~done], run[~done]
-                    count = (run >> 1 & 31) + 1
-                    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    rank, doc = np.repeat(rank, count), np.repeat(doc, count)
-                    run = (np.repeat(run >> 6, count) + step) * 64
-                start = text.offsets[doc] + (run >> 6)
-                part = text.hashes(start, start + (run >> 1 & 31) + length)
-                yield _rows(rank, part, ids[first + doc], run, True)
+            for first, text in _texts(batch):
+                doc, run = _found(batch, first, text)
+                if block == _width(length):
+                    _, owner, runs = sampled_runs(text, length)
+                    run = runs[np.searchsorted(owner, doc) + (run >> 1)]
+                done = (run & 1) == 1
+                own, settled = _joined(doc[done], run[done])
+                own, nothing = pa.array(ids[first + own]), pa.array(np.zeros_like(settled))
+                yield pa.RecordBatch.from_arrays([own, own, pa.array(settled), nothing, pa.array(settled)],
+                                                 names=["doc_id", "apart", "rank", "part", "run"])
+                start, count, ahead = _unpacked(run[~done])
+                last = ahead - count + 1
+                parts = ahead // block - last // block + 1
+                nth = np.repeat(ahead // block, parts) - (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+                doc, at, most, least = (np.repeat(x, parts) for x in (doc[~done], start + ahead, ahead, last))
+                most, least = np.minimum(most, nth * block + block - 1), np.maximum(least, nth * block)
+                base = text.offsets[doc] + at
+                core = text.hashes(base - nth * block, base - nth * block - block + 1 + length)
+                part = text.hashes(base - most, base - least + length)
+                rank = mix(core + nth.astype(np.uint64)) & _RANK
+                if block == 1:  # nothing lies behind a single string
+                    rank, part = part, np.zeros_like(part)
+                yield _rows(rank, part, ids[first + doc],
+                            _packed(at - most, most - least + 1, most), True)
     return work
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, text in pieces(batch.column("text")):
-            _, doc, run = _found(batch, first, text)
+        for first, text in _texts(batch):
+            doc, run = _found(batch, first, text)
+            start, count, _ = _unpacked(run)
             edge = np.zeros(len(text.data) + 1, np.int32)
-            start = text.offsets[doc] + (run >> 6)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, start + (run >> 1 & 31) + length, -1)
+            np.add.at(edge, text.offsets[doc] + start, 1)
+            np.add.at(edge, text.offsets[doc] + start + count - 1 + length, -1)
             gone = np.cumsum(edge[:-1]) > 0
             if characters:
                 character = np.cumsum(text.characters())
@@ -174,27 +222,28 @@ def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False)
     row = F.struct(*(c for c in docs.columns if c != "text"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row")).where(
         "doc_id is not null")
+    packed = texts.mapInArrow(_compressed, StructType(
+        [texts.schema["doc_id"], StructField("text", BinaryType()), texts.schema["row"]]))
     doc = F.col("doc_id")
 
     def gathered(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list(F.struct("rank", "run")).alias("found"))
+        return rows.groupBy("doc_id").agg(F.collect_list("run").alias("found"))
 
     # Each sort keeps all rows of a rank together, except those settled before it.
     alike = Window.partitionBy("rank", "apart")
     same = Window.partitionBy("rank", "apart", "part")
     marked = F.col("run").bitwiseAND(F.lit(1)) == 1
-    shared = (texts.select("doc_id", "text").mapInArrow(_first_round(length), _ROW)
-              .withColumn("shared", marked | (F.min(doc).over(alike) != F.max(doc).over(alike)))
-              .where("shared"))
-    # The same text shuffle serves all three joins, since they ask for the same columns.
-    stretches = (texts.join(gathered(shared), "doc_id").mapInArrow(_later_round(length, True), _ROW)
-                 .withColumn("mixed", F.min("part").over(alike) != F.max("part").over(alike))
-                 .withColumn("covered", marked | (F.min(doc).over(same) < doc)).where("covered or mixed")
+    found = (texts.select("doc_id", "text").mapInArrow(_first_round(length), _ROW)
+             .withColumn("shared", marked | (F.min(doc).over(alike) != F.max(doc).over(alike))).where("shared"))
+    # The same text shuffle serves all joins, since they ask for the same columns.
+    width = _width(length)
+    for block in (width, width // 4, 1):
+        found = (packed.join(gathered(found), "doc_id").mapInArrow(_later_round(length, block), _ROW)
+                 .withColumn("differ", F.min("part").over(alike) != F.max("part").over(alike))
+                 .withColumn("covered", marked | (F.min(doc).over(same) < doc)).where("covered or differ")
                  .withColumn("run", F.when(F.col("covered"), F.col("run").bitwiseOR(F.lit(1))).otherwise(F.col("run"))))
-    strings = (texts.join(gathered(stretches), "doc_id").mapInArrow(_later_round(length, False), _ROW)
-               .withColumn("covered", marked | (F.min(doc).over(same) < doc)).where("covered"))
     counts = "n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(gathered(strings), "doc_id", "left").mapInArrow(
+    return packed.join(gathered(found), "doc_id", "left").mapInArrow(
         lambda batches: _cut(batches, length, characters),
         StructType([*texts.select("doc_id", "row").schema.fields, *StructType.fromDDL(counts).fields]))
 
