@@ -3,7 +3,7 @@
 A suffix array finds repeats by sorting all text positions. Prefix doubling
 builds it from ranks of short strings, then of strings that reach further, and
 a position leaves as soon as its rank is unique. Here Spark sorts the (rank,
-position) pairs, and three choices keep the sort a small multiple of the text:
+position) pairs, and four choices keep the sort a small multiple of the text:
 
 * Positions are sampled by content. Of every ``length`` bytes, the position
   whose short string has the smallest hash stands for the whole. Equal strings
@@ -13,6 +13,7 @@ position) pairs, and three choices keep the sort a small multiple of the text:
   a run equals that of an earlier document, the run is settled at once. Only
   where texts differ is it split, and ranked again by what the strings of each
   part have in common: for a length of 50, ranks reach 19, 43 and 50 bytes.
+* Copies of a whole text are found by its hash, and only the first is searched.
 * Within a piece of a batch, only the earliest holder of a rank is sorted
   against the others; the rest are settled already. A passage copied into a
   third of all documents reaches the sort once per piece."""
@@ -36,6 +37,7 @@ _START, _COUNT, _AHEAD = 34, 6, 1
 # What differs between neighbouring rows stands together, which compresses best.
 _ROW = "doc_id long, apart long, rank long, part long, run long"
 _INDEX = np.uint64((1 << 28) - 1)
+_ALL = -1  # instead of a run: every string of the text
 # Ranks that a later round looks behind keep 48 bits, to shuffle less.
 _RANK = np.uint64((1 << 64) - (1 << 16))
 
@@ -99,19 +101,6 @@ def _rows(rank: np.ndarray, part: np.ndarray, doc_id: np.ndarray, run: np.ndarra
          pa.array(run | known)], names=["doc_id", "apart", "rank", "part", "run"])
 
 
-def _first_round(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Ranks of all sampled positions. To keep these many rows small, a run is
-    given by its place in the text's list of runs."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for first, text in pieces(batch.column("text")):
-                rank, doc, _ = sampled_runs(text, length)
-                nth = np.arange(len(doc)) - np.searchsorted(doc, doc)
-                yield _rows(rank & _RANK, np.zeros_like(rank), ids[first + doc], nth << 1, False)
-    return work
-
-
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows with the text compressed, since every round reads it from
     one shuffle."""
@@ -130,6 +119,19 @@ def _texts(batch: pa.RecordBatch, step: int = 256) -> Iterator[tuple[int, ByteTe
         yield from ((at + first, text) for first, text in pieces(pa.array(data, pa.large_binary())))
 
 
+def _first_round(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ranks of all sampled positions. To keep these many rows small, a run is
+    given by its place in the text's list of runs."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for first, text in _texts(batch):
+                rank, doc, _ = sampled_runs(text, length)
+                nth = np.arange(len(doc)) - np.searchsorted(doc, doc)
+                yield _rows(rank & _RANK, np.zeros_like(rank), ids[first + doc], nth << 1, False)
+    return work
+
+
 def _found(batch: pa.RecordBatch, first: int, text: ByteText) -> tuple[np.ndarray, np.ndarray]:
     """The collected runs of some rows, in text order: text index, run."""
     lists = batch.column("found").slice(first, len(text))
@@ -187,6 +189,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, characters: bool) -> It
         for first, text in _texts(batch):
             doc, run = _found(batch, first, text)
             start, count, _ = _unpacked(run)
+            count = np.where(run == _ALL, np.diff(text.offsets)[doc] - length + 1, count)
+            start = np.where(run == _ALL, 0, start)[count > 0]
+            doc, count = doc[count > 0], count[count > 0]
             edge = np.zeros(len(text.data) + 1, np.int32)
             np.add.at(edge, text.offsets[doc] + start, 1)
             np.add.at(edge, text.offsets[doc] + start + count - 1 + length, -1)
@@ -223,7 +228,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row")).where(
         "doc_id is not null")
     packed = texts.mapInArrow(_compressed, StructType(
-        [texts.schema["doc_id"], StructField("text", BinaryType()), texts.schema["row"]]))
+        [texts.schema["doc_id"], StructField("text", BinaryType()), texts.schema["row"]])).where("doc_id is not null")
+    whole = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    firsts = (texts.groupBy(F.xxhash64(whole), F.xxhash64(whole, F.lit(1)), F.octet_length(whole))
+              .agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(True).alias("first")))
     doc = F.col("doc_id")
 
     def gathered(rows: DataFrame) -> DataFrame:
@@ -233,7 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False)
     alike = Window.partitionBy("rank", "apart")
     same = Window.partitionBy("rank", "apart", "part")
     marked = F.col("run").bitwiseAND(F.lit(1)) == 1
-    found = (texts.select("doc_id", "text").mapInArrow(_first_round(length), _ROW)
+    found = (packed.join(firsts, "doc_id").mapInArrow(_first_round(length), _ROW)
              .withColumn("shared", marked | (F.min(doc).over(alike) != F.max(doc).over(alike))).where("shared"))
     # The same text shuffle serves all joins, since they ask for the same columns.
     width = _width(length)
@@ -243,7 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False)
                  .withColumn("covered", marked | (F.min(doc).over(same) < doc)).where("covered or differ")
                  .withColumn("run", F.when(F.col("covered"), F.col("run").bitwiseOR(F.lit(1))).otherwise(F.col("run"))))
     counts = "n_bytes long, n_removed long, n_spans long, kept binary"
-    return packed.join(gathered(found), "doc_id", "left").mapInArrow(
+    runs = F.when(F.col("first").isNull(), F.array(F.lit(_ALL).cast("long"))).otherwise(F.col("found"))
+    return packed.join(gathered(found), "doc_id", "left").join(firsts, "doc_id", "left").withColumn("found", runs).mapInArrow(
         lambda batches: _cut(batches, length, characters),
         StructType([*texts.select("doc_id", "row").schema.fields, *StructType.fromDDL(counts).fields]))
 
