@@ -44,7 +44,7 @@ def compact_files(spark: SparkSession, src: str, dst: str,
     is a run of neighbouring input splits, so file sizes stay even."""
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a new location")
-    n = max(1, math.ceil(path_bytes(spark, src) / target_bytes))
+    n = files_for(spark, src, target_bytes)
     df = spark.read.parquet(src)
     out = df.coalesce(n) if df.rdd.getNumPartitions() > n else df.repartition(n)
     out.write.mode("errorifexists").parquet(dst)
@@ -73,8 +73,7 @@ def _sample_bounds(df: DataFrame, col: str, buckets: int, sample_rows: int, seed
     total = df.count()
     fraction = min(1.0, 2.0 * sample_rows / max(total, 1))
     values = sorted(r[0] for r in (df.select(col).where(F.col(col).isNotNull())
-                                   .sample(fraction=fraction, seed=seed)
-                                   .limit(4 * sample_rows).collect()))
+                                   .sample(fraction=fraction, seed=seed).collect()))
     if not values:
         return []
     cuts = []
@@ -101,6 +100,11 @@ def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 8,
     return z
 
 
+def files_for(spark: SparkSession, src: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
+    """How many files of about ``target_bytes`` hold what is under ``src``."""
+    return max(1, math.ceil(path_bytes(spark, src) / target_bytes))
+
+
 def cluster_zorder(df: DataFrame, cols: Sequence[str], n_files: int) -> DataFrame:
     """Place rows with similar values of ``cols`` in the same files.
 

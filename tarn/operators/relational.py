@@ -15,20 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-# Largest side (rows) that a join will broadcast after counting it.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the
-    DataFrame is returned unhinted and the planner falls back to a shuffle
-    join (adaptive execution may still broadcast from runtime sizes)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def project(df: DataFrame, exprs: Mapping[str, str | Column]) -> DataFrame:
     """Select, rename and derive columns in one projection."""
@@ -125,86 +111,46 @@ def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str,
     return df.groupBy(*keys).pivot(pivot_col, list(values)).agg(F.sum(measure))
 
 
-def dense_grid_counts(df: DataFrame, row_keys: Sequence[str], col_key: str,
-                      name: str, max_columns: int = 10_000) -> DataFrame:
+def dense_grid_counts(df: DataFrame, row_keys: Sequence[str], col_key: str, name: str) -> DataFrame:
     """Counts for every (row-key group, non-NULL column value) combination,
     zero where no row has it.
 
-    Rows are first counted per (row keys, value), then pivoted (one row per
-    row-key group, one column per value) and unpivoted, so no cross product
-    of the inputs is formed. The column values are gathered by an aggregation and their
-    number is checked against ``max_columns``."""
-    values = [r[0] for r in (df.where(F.col(col_key).isNotNull())
-                             .select(col_key).distinct().limit(max_columns + 1).collect())]
-    if len(values) > max_columns:
-        raise ValueError(f"{col_key} has more than {max_columns} values")
-    values = sorted(values)
-    if not values:
-        return (df.select(*row_keys).limit(0)
-                .withColumn(col_key, F.lit(None).cast(df.schema[col_key].dataType))
-                .withColumn(name, F.lit(0).cast("bigint")))
-    slots = [f"v{i}" for i in range(len(values))]
-    counts = df.groupBy(*row_keys, col_key).agg(F.count(F.lit(1)).alias("__n"))
-    wide = (counts.groupBy(*row_keys)
-            .agg(*[F.coalesce(F.sum(F.when(F.col(col_key) == F.lit(v), F.col("__n"))),
-                              F.lit(0)).cast("bigint").alias(s)
-                   for v, s in zip(values, slots)]))
-    pairs = F.array(*[F.struct(F.lit(v).cast(df.schema[col_key].dataType).alias(col_key),
-                               F.col(s).alias(name)) for v, s in zip(values, slots)])
-    return wide.select(*row_keys, F.inline(pairs)).select(col_key, *row_keys, name)
-
-
-def profile(df: DataFrame, relative_error: float = 0.02, accuracy: int = 10_000) -> DataFrame:
-    """Column profile reshaped to a row per column.
-
-    One aggregation pass computes count, min and max (as text), exact mean
-    and sample standard deviation for numeric columns and approximate
-    quartiles (Greenwald-Khanna with ``accuracy``). A second pass unpivots a
-    64-bit hash of every value into (column, hash) pairs and estimates the
-    distinct count per column with a single HyperLogLog++ aggregate of
-    ``relative_error``; both passes combine map-side, so only one small
-    buffer per task and column is shuffled."""
-    fields = df.schema.fields
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
+    The distinct row keys travel as one array, so they should be few, such as
+    months. The values of ``col_key`` may be any number: each is a row that
+    unfolds the array, and the counts join it."""
+    groups = df.select(F.struct(*row_keys).alias("g")).agg(F.collect_set("g")).scalar()
+    grid = (df.where(F.col(col_key).isNotNull()).select(col_key).distinct()
+            .select(F.col(col_key).alias("value"), F.explode(groups).alias("g")))
+    counts = df.groupBy(col_key, F.struct(*row_keys).alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    return grid.join(counts, (F.col("value") == F.col(col_key)) & F.col("g").eqNullSafe(F.col("of")), "left").select(
+        F.col("value").alias(col_key), "g.*", F.coalesce("n", F.lit(0)).alias(name))
+
+
+def profile(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Column profile reshaped to a row per column, in one aggregation pass.
+
+    Count, min and max (as text), mean and sample standard deviation are exact.
+    Quartiles are approximate (``accuracy``), and so are distinct counts, from
+    a sketch of hashed values with about 1.6 % standard error."""
+    aggs: list[Column] = [F.count(F.lit(1)).alias("all_rows")]
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        numeric = isinstance(f.dataType, NumericType)
-        aggs += [F.count(c).alias(f"c{i}"),
-                 F.min(c).cast("string").alias(f"lo{i}"),
-                 F.max(c).cast("string").alias(f"hi{i}")]
-        if numeric:
+        aggs += [F.count(c).alias(f"c{i}"), F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)))).alias(f"d{i}")]
+        if isinstance(f.dataType, NumericType):
             aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
                      F.percentile_approx(c.cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"q{i}")]
-    wide = df.agg(*aggs)
-    hashed = F.array(*[F.struct(F.lit(i).alias("i"),
-                                F.when(F.col(f"`{f.name}`").isNotNull(),
-                                       F.xxhash64(F.col(f"`{f.name}`"))).alias("h"))
-                       for i, f in enumerate(fields)])
-    distinct = (df.select(F.inline(hashed)).groupBy("i")
-                .agg(F.approx_count_distinct("h", relative_error).alias("distinct")))
     rows = []
-    for i, f in enumerate(fields):
+    for i, f in enumerate(df.schema.fields):
         numeric = isinstance(f.dataType, NumericType)
         none = F.lit(None).cast("double")
         rows.append(F.struct(
-            F.lit(i).alias("i"),
-            F.lit(f.name).alias("column"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"c{i}").alias("count"),
-            (F.col("__rows") - F.col(f"c{i}")).alias("nulls"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-            (F.col(f"m{i}") if numeric else none).alias("mean"),
-            (F.col(f"s{i}") if numeric else none).alias("stddev"),
-            (F.col(f"q{i}")[0] if numeric else none).alias("p25"),
-            (F.col(f"q{i}")[1] if numeric else none).alias("p50"),
-            (F.col(f"q{i}")[2] if numeric else none).alias("p75"),
-        ))
-    long = wide.select(F.inline(F.array(*rows)))
-    return (long.join(distinct, "i", "left")
-            .select("column", "data_type", "count", "nulls",
-                    F.coalesce("distinct", F.lit(0)).alias("distinct"),
-                    "min", "max", "mean", "stddev", "p25", "p50", "p75"))
+            F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"c{i}").alias("count"),
+            (F.col("all_rows") - F.col(f"c{i}")).alias("nulls"), F.coalesce(F.col(f"d{i}"), F.lit(0)).alias("distinct"),
+            F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
+            (F.col(f"m{i}") if numeric else none).alias("mean"), (F.col(f"s{i}") if numeric else none).alias("stddev"),
+            *((F.col(f"q{i}")[k] if numeric else none).alias(q) for k, q in enumerate(("p25", "p50", "p75")))))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def is_text(df: DataFrame, col: str) -> bool:

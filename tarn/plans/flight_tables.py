@@ -143,8 +143,11 @@ def flights_overwrite_partitions(spark: SparkSession, root: str, year: int = 202
 
 def flights_zorder(spark: SparkSession, root: str,
                    columns: Sequence[str] = ("OriginAirportName", "DepDelay"),
-                   n_files: int = 8) -> DataFrame:
-    """Re-lay the flights clustered on up to four columns into ``n_files`` files."""
+                   n_files: int | None = None) -> DataFrame:
+    """Re-lay the flights clustered on up to four columns.
+
+    Without ``n_files`` the table's size decides how many files there are."""
+    n_files = n_files or layout.files_for(spark, files.table_path(root, "flights"))
     dst = work_dir(spark, "flights_zorder")
     layout.write_clustered(flights(spark, root), list(columns), n_files, dst)
     return spark.read.parquet(dst)

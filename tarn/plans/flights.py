@@ -153,10 +153,11 @@ def bronze_load(spark: SparkSession, df: DataFrame, table: str, location: str,
     schema = df.schema
     if partition_by:
         files.write_partitioned(df, location, list(partition_by))
+        files.register_table(spark, table, location, partitioned=True)
     else:
         files.write_overwrite(df, location)
-    files.register_table(spark, table, location, schema=schema, partitioned=bool(partition_by))
-    return spark.table(table).select(*schema.fieldNames())
+        files.register_table(spark, table, location, schema=schema)
+    return spark.table(table).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def flights_bronze_load(spark: SparkSession, root: str, partitioned: bool = False) -> DataFrame:
@@ -321,14 +322,14 @@ def flights_unknown_airports(spark: SparkSession, root: str) -> DataFrame:
     """Origin and destination codes missing from the airport lookup.
 
     Codes are counted per role before the lookup, so the anti join sees one
-    row per distinct code; the lookup is broadcast after a size check."""
+    row per distinct code."""
     f = flights(spark, root)
     codes = (f.select(F.inline(F.array(
         F.struct(F.col("OriginAirportCode").alias("airport_code"), F.lit("origin").alias("role")),
         F.struct(F.col("DestAirportCode").alias("airport_code"), F.lit("destination").alias("role")))))
         .where(F.col("airport_code").isNotNull())
         .groupBy("airport_code", "role").agg(F.count(F.lit(1)).alias("flights")))
-    lookup = rel.sized_broadcast(airports(spark, root).select("airport_code"))
+    lookup = airports(spark, root).select("airport_code")
     return codes.join(lookup, "airport_code", "left_anti")
 
 

@@ -88,23 +88,26 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
                       mode: str = "overwrite") -> str:
     """Lay data out in one directory per value of ``cols``.
 
-    Rows are first clustered by the partition columns so that each task
-    writes few directories (one file per partition value and task instead
-    of one per partition value and every task)."""
-    (df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path))
+    Rows are first gathered by the partition columns, so that a directory gets
+    few files. Spark splits values that hold too many rows for one task."""
+    (df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path))
     return path
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = True) -> str:
-    """Export a result as comma-separated text; NULL is an empty field."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    """Export a result as comma-separated text; NULL is an empty field, and
+    spaces around a text stay."""
+    (df.write.mode("overwrite").option("header", header).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema: StructType | None = None, options: dict | None = None,
                    partitioned: bool = False) -> DataFrame:
-    """Expose existing files as a named table; a refresh picks up new files."""
+    """Expose existing files as a named table; a refresh picks up new files.
+
+    A partitioned table takes its columns from the files and directories."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     kwargs = dict(options or {})
     if schema is not None:

@@ -16,9 +16,3 @@ def spark():
 def data_root():
     """Folder holding the sf0.001, sf0.01 and sf0.1 dataset folders."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def rows(df, *cols):
-    """Rows as sorted tuples (order-insensitive comparison)."""
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)

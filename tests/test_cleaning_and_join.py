@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from tarn.plans import flights as fl
 from tarn.sources import schemas
 
-from conftest import rows
+from sorted_rows import rows
 
 
 def _flights(spark, data):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarn.operators.history import VersionedTable, VersionNotFound
 from tarn.session import work_dir
 
-from conftest import rows
+from sorted_rows import rows
 
 DATA = [("KM", 1), ("KM", 1), ("AA", None), (None, 2), ("KM", None)]
 

@@ -5,7 +5,7 @@ from tarn.session import work_dir
 from tarn.sources import schemas
 from tarn.streaming import ingest
 
-from conftest import rows
+from sorted_rows import rows
 
 
 def test_rescue_keeps_unknown_and_ill_typed_fields(spark):

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import relational as rel
 
-from conftest import rows
+from sorted_rows import rows
 
 
 def test_set_operations_treat_nulls_as_equal(spark):

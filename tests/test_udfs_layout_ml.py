@@ -6,7 +6,7 @@ from tarn.functions import udfs
 from tarn.operators import layout, ml
 from tarn.session import work_dir
 
-from conftest import rows
+from sorted_rows import rows
 
 
 def test_three_hour_functions_agree(spark):
