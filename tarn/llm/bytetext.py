@@ -2,7 +2,7 @@
 
 Words, lines and hashes of any stretch of text come from a few array passes
 instead of a Python object per word. Batches are cut into pieces of about
-two megabytes, so a task's memory follows the longest text, not the batch."""
+one megabyte, so a task's memory follows the longest text, not the batch."""
 
 from __future__ import annotations
 
@@ -104,7 +104,7 @@ def whole(column: pa.Array) -> ByteText:
     return next((text for _, text in pieces(column, 1 << 62)), ByteText(np.zeros(0, np.uint8), np.zeros(1, np.int64)))
 
 
-def pieces(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, ByteText]]:
+def pieces(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, ByteText]]:
     """Cut a text column into runs of rows with about ``most`` bytes each,
     as (first row, texts). A longer text is a run of its own."""
     if not len(column):
