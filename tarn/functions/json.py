@@ -37,17 +37,17 @@ def parse_json_columns(df: DataFrame, col: str | Column, schema: StructType,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the JSON text in ``col`` parsed into top-level columns.
 
-    Same rules as ``json_parse``. The text is parsed once in its own
-    projection; the optimizer keeps it there because the parsed struct is
-    referenced by every output column, so each row is parsed a single time."""
+    Same rules as ``json_parse``. The parsed struct unfolds through a
+    generator, which later filters are not pushed below, so each text is parsed
+    a single time."""
     slot = "_corrupt_record"
     with_slot = StructType(list(schema.fields) + [StructField(slot, StringType())])
     text = F.col(col) if isinstance(col, str) else col
-    parsed = df.select(*keep, F.from_json(text, with_slot, {"columnNameOfCorruptRecord": slot,
-                                                              "mode": "PERMISSIVE"}).alias("__p"))
-    ok = F.col(f"__p.{slot}").isNull()
-    return parsed.select(*keep, *[F.when(ok, F.col(f"__p.`{f.name}`")).alias(f.name)
-                                  for f in schema.fields])
+    parsed = F.from_json(text, with_slot, {"columnNameOfCorruptRecord": slot, "mode": "PERMISSIVE"})
+    names = [f"__{f.name}" for f in with_slot.fields]
+    unfolded = df.select(*keep, F.inline(F.array(parsed)).alias(*names))
+    ok = F.col(f"__{slot}").isNull()
+    return unfolded.select(*keep, *[F.when(ok, F.col(f"`__{f.name}`")).alias(f.name) for f in schema.fields])
 
 
 def json_parse_sampled(col: str | Column, sample: str) -> Column:

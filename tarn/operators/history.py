@@ -1,37 +1,32 @@
-"""Versioned tables on plain Parquet: history kept as ordinary data.
-
-Every write makes a new version. A version's inserted rows land in
-``data/_version=N``; the rows it removes are recorded by identity in
-``deletes/_version=N``. Each row carries its identity ``(_iv, _rid)``: the
-version that inserted it and a row number unique within that version. So the
-table at version ``v`` is
-
-    inserts with _version <= v   anti-joined on identity with   deletes with _version <= v
-
-which is exact with repeated rows and NULLs, needs no user key, and reads
-only the version directories at or below ``v`` (partition pruning). Updates
-and deletes derive their changes from the predicate, so a step writes only
-the rows it touches. A small commit log (one JSON record per version) holds
-the operation, the commit time and the row counts.
-
-Expiring history rewrites the state at the oldest retained version as a new
-base and marks older versions unreadable; branches pin the versions they are
-built on. Superseded files are no longer referenced by the log; removing
-them is left to the storage's lifecycle rules.
+"""Tables that keep every earlier version, as one Parquet table of changes.
+
+Each write adds rows to the change table: ``_change`` says whether a row was
+put in (``insert``) or taken out (``delete``), ``_version``, ``_commit_ts`` and
+``_operation`` say when and by what. The rows at a version are those put in up
+to it and not taken out again. ``_write`` and ``_row`` name one inserted row for
+good, so repeated rows and NULLs come back exactly.
+
+The table is partitioned by branch, version and kind of change, so reading a
+version opens no later files and finding the taken-out rows opens no others.
+A version counts once its ``commit`` row, which is written last, is there;
+what a failed write left behind is passed over. One job writes at a time.
 """
 
 from __future__ import annotations
 
 import datetime
-import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-IDENTITY = ["_iv", "_rid"]
-VERSION = "_version"
+from tarn.sources.files import read_if_present
+
+MAIN = "main"
+IDENTITY = ["_write", "_row"]
+STAMPS = ["_commit_ts", "_operation", "_copied_version"]
+PLACE = ["_branch", "_version", "_change"]
 DEFAULT_RETENTION = datetime.timedelta(days=7)
 
 
@@ -39,269 +34,190 @@ class VersionNotFound(ValueError):
     """The requested version does not exist or has been expired."""
 
 
-def _now() -> datetime.datetime:
-    return datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
-
-
-class VersionedTable:
-    """A table whose every write is a readable version."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._log: list[dict] | None = None
-
-    # ------------------------------------------------------------ log
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _log_records(self) -> list[dict]:
-        """Commit records, read straight from storage (no Spark job)."""
-        if self._log is None:
-            fs, log_dir = self._fs(f"{self.root}/log")
-            records = []
-            if fs.exists(log_dir):
-                jvm = self.spark.sparkContext._jvm
-                for status in fs.listStatus(log_dir):
-                    name = status.getPath().getName()
-                    if not name.endswith(".json"):
-                        continue
-                    stream = fs.open(status.getPath())
-                    try:
-                        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                    finally:
-                        stream.close()
-                    records.append(json.loads(text))
-            self._log = sorted(records, key=lambda r: (r["version"], r["kind"]))
-        return self._log
-
-    def _write_log(self, record: dict) -> None:
-        """One small JSON file per record; creation fails if the name exists."""
-        name = f"{record['version']:020d}-{record['kind']}-{uuid.uuid4().hex[:8]}.json"
-        fs, path = self._fs(f"{self.root}/log/{name}")
-        out = fs.create(path, False)
-        try:
-            out.write(bytearray(json.dumps(record).encode("utf-8")))
-        finally:
-            out.close()
-        self._log = None
-
-    def commits(self) -> list[dict]:
-        return [r for r in self._log_records() if r["kind"] == "commit"]
-
-    def latest_version(self) -> int:
-        commits = self.commits()
-        if not commits:
-            raise VersionNotFound(f"no table at {self.root}")
-        return max(c["version"] for c in commits)
-
-    def _state(self) -> dict:
-        """Base generation, source of a branch, and pins, from the log."""
-        base, source, pins = None, None, []
-        for r in self._log_records():
-            if r["kind"] == "expire":
-                base = r
-            elif r["kind"] == "branch_of":
-                source = r
-            elif r["kind"] == "pin":
-                pins.append(r["pinned"])
-        return {"base": base, "source": source, "pins": pins}
-
-    # ---------------------------------------------------------- reads
-    def _readable(self, v: int) -> None:
-        versions = {c["version"] for c in self.commits()}
-        if v not in versions:
-            raise VersionNotFound(f"version {v} does not exist")
-        base = self._state()["base"]
-        if base is not None and v < base["base_version"]:
-            raise VersionNotFound(f"version {v} has been expired")
-
-    def _part(self, kind: str, lo: int, hi: int) -> DataFrame | None:
-        commits = [c for c in self.commits() if lo < c["version"] <= hi]
-        key = "rows_added" if kind == "data" else "rows_removed"
-        if not any(c.get(key, 0) or c.get("copied", False) for c in commits):
-            return None
-        df = self.spark.read.parquet(f"{self.root}/{kind}")
-        return df.where((F.col(VERSION) > lo) & (F.col(VERSION) <= hi))
-
-    def rows_with_identity(self, v: int | None = None) -> DataFrame:
-        """Rows at version ``v`` with their identity columns."""
-        v = self.latest_version() if v is None else v
-        self._readable(v)
-        st = self._state()
-        parts: list[DataFrame] = []
-        lo = -1
-        if st["base"] is not None:
-            parts.append(self.spark.read.parquet(st["base"]["path"]))
-            lo = st["base"]["base_version"]
-        elif st["source"] is not None:
-            src = VersionedTable(self.spark, st["source"]["source_root"])
-            parts.append(src.rows_with_identity(st["source"]["source_version"]))
-            lo = st["source"]["source_version"]
-        data = self._part("data", lo, v)
-        if data is not None:
-            parts.append(data.drop(VERSION))
-        if not parts:
-            raise VersionNotFound(f"no rows recorded up to version {v}")
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        dels = self._part("deletes", lo, v)
-        if dels is not None:
-            rows = rows.join(dels.select(*IDENTITY), IDENTITY, "left_anti")
-        return rows
-
-    def read(self, v: int | None = None) -> DataFrame:
-        """The table as it stood at version ``v`` (default: the latest)."""
-        return self.rows_with_identity(v).drop(*IDENTITY)
+def _as_inserts(rows: DataFrame) -> DataFrame:
+    """Rows to be put in, each under a new identity."""
+    return rows.withColumns({"_write": F.lit(uuid.uuid4().hex), "_row": F.monotonically_increasing_id(),
+                             "_change": F.lit("insert")})
+
+
+class ChangeTable:
+    """A table, or a branch of it, whose every write is a readable version."""
+
+    def __init__(self, spark: SparkSession, path: str, branch: str = MAIN):
+        if not branch.isidentifier():
+            raise ValueError(f"not a branch name: {branch!r}")
+        self.spark, self.path, self.branch = spark, path.rstrip("/"), branch
+
+    def _commits(self) -> list[Row]:
+        """Commit rows that lead to this branch's current state, oldest first.
+
+        A branch starts with a commit row under the version it leaves from."""
+        stored = read_if_present(self.spark, self.path)
+        if stored is None:
+            return []
+        rows = stored.where("_change = 'commit'").select(*PLACE, *STAMPS).orderBy("_version").collect()
+        own = [r for r in rows if r._branch == self.branch]
+        if self.branch == MAIN or not own:
+            return own
+        return [r for r in rows if r._branch == MAIN and r._version <= own[0]._version] + own[1:]
+
+    def versions(self) -> list[int]:
+        """Versions that can be read."""
+        return [c._version for c in self._commits()]
+
+    def _changes(self, commits: list[Row]) -> DataFrame:
+        stored = self.spark.read.parquet(self.path)
+        main = [c._version for c in commits if c._branch == MAIN]
+        own = [c._version for c in commits if c._branch != MAIN]
+        return stored.where((F.col("_branch") == MAIN) & F.col("_version").isin(main)
+                            | (F.col("_branch") == self.branch) & F.col("_version").isin(own))
+
+    def _rows(self, version: int | None = None) -> DataFrame:
+        """Rows at ``version`` with the columns of the change table."""
+        commits = self._commits()
+        if not commits or version is not None and version not in [c._version for c in commits]:
+            raise VersionNotFound(f"{self.path} has no version {version}")
+        changes = self._changes([c for c in commits if version is None or c._version <= version])
+        return changes.where("_change = 'insert'").join(
+            changes.where("_change = 'delete'").select(*IDENTITY), IDENTITY, "left_anti")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stood at ``version`` (default: now)."""
+        rows = self._rows(version)
+        return rows.select(*[c for c in self.spark.read.parquet(self.path).columns
+                             if c not in IDENTITY + STAMPS + PLACE])
 
     def history(self) -> DataFrame:
         """One row per version: commit time, operation, rows added and removed."""
-        rows = [(c["version"], datetime.datetime.fromisoformat(c["commit_ts"]), c["operation"],
-                 c["rows_added"], c["rows_removed"]) for c in self.commits()]
-        return (self.spark.createDataFrame(
-            rows, "version bigint, commit_ts timestamp, operation string, "
-                  "rows_added bigint, rows_removed bigint").orderBy("version"))
-
-    # --------------------------------------------------------- writes
-    def _next_version(self) -> int:
-        return 0 if not self.commits() else self.latest_version() + 1
-
-    def _write_inserts(self, df: DataFrame, version: int) -> int:
-        rows = (df.withColumn("_iv", F.lit(version).cast("bigint"))
-                .withColumn("_rid", F.monotonically_increasing_id()))
-        path = f"{self.root}/data/{VERSION}={version}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
-
-    def _write_deletes(self, identities: DataFrame, version: int) -> int:
-        path = f"{self.root}/deletes/{VERSION}={version}"
-        identities.select(*IDENTITY).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
-
-    def _commit(self, version: int, operation: str, added: int, removed: int, **extra) -> int:
-        record = {"kind": "commit", "version": version, "commit_ts": _now().isoformat(),
-                  "operation": operation, "rows_added": added, "rows_removed": removed}
-        record.update(extra)
-        self._write_log(record)
+        return (self._changes(self._commits()).groupBy(F.col("_version").cast("bigint").alias("version"))
+                .agg(F.max("_commit_ts").alias("commit_ts"), F.max("_operation").alias("operation"),
+                     F.count_if(F.col("_change") == "insert").alias("rows_added"),
+                     F.count_if(F.col("_change") == "delete").alias("rows_removed"))
+                .orderBy("version"))
+
+    def _record(self, operation: str, changes: DataFrame, kind: str | None = None,
+                copied_version: int | None = None, version: int | None = None) -> int:
+        """Store changes as the next version, its commit row last.
+
+        Changes of one ``kind`` go straight to their folder; mixed ones are
+        sorted by kind first."""
+        if version is None:
+            stored = read_if_present(self.spark, self.path)
+            last = None if stored is None else stored.where(F.col("_branch") == self.branch).agg(F.max("_version")).first()[0]
+            version = 0 if last is None else last + 1
+        folder = f"{self.path}/_branch={self.branch}/_version={version}"
+        stamps = {"_commit_ts": F.lit(datetime.datetime.now(datetime.timezone.utc)),
+                  "_operation": F.lit(operation), "_copied_version": F.lit(copied_version).cast("bigint")}
+        stamped = changes.drop("_branch", "_version").withColumns(stamps)
+        if kind:
+            stamped.drop("_change").write.parquet(f"{folder}/_change={kind}")
+        else:
+            stamped.write.partitionBy("_change").parquet(folder)
+        commit = self.spark.range(1).select(*[value.alias(name) for name, value in stamps.items()])
+        (stamped.drop("_change").limit(0).unionByName(commit, allowMissingColumns=True)
+         .write.parquet(f"{folder}/_change=commit"))
         return version
 
-    def create(self, df: DataFrame, operation: str = "WRITE") -> int:
+    def create(self, rows: DataFrame) -> int:
         """Version 0: load the rows."""
-        if self.commits():
-            raise ValueError(f"table exists at {self.root}")
-        added = self._write_inserts(df, 0)
-        return self._commit(0, operation, added, 0)
+        if self._commits():
+            raise ValueError(f"{self.path} already holds a table")
+        return self._record("WRITE", _as_inserts(rows), "insert")
 
-    def append(self, df: DataFrame) -> int:
-        v = self._next_version()
-        return self._commit(v, "WRITE", self._write_inserts(df, v), 0)
+    def append(self, rows: DataFrame) -> int:
+        """Put in more rows; their columns must be those of the table."""
+        columns = self.read().columns
+        if sorted(columns) != sorted(rows.columns):
+            raise ValueError(f"the table has the columns {columns}, the new rows {rows.columns}")
+        return self._record("WRITE", _as_inserts(rows.select(*columns)), "insert")
 
     def update(self, assignments: Mapping[str, Column], cond: Column) -> int:
-        """Rewrite rows matching ``cond``: each is removed and re-added with
-        the new values (NULL conditions leave the row alone)."""
-        v = self._next_version()
-        cur = self.rows_with_identity()
-        hit = cur.where(F.coalesce(cond, F.lit(False)))
-        removed = self._write_deletes(hit, v)
-        cols = [c for c in cur.columns if c not in IDENTITY]
-        new_rows = hit.select(*[assignments[c].alias(c) if c in assignments else F.col(c)
-                                for c in cols])
-        added = self._write_inserts(new_rows, v)
-        return self._commit(v, "UPDATE", added, removed)
+        """Give the rows that meet ``cond`` new values (an unknown condition
+        changes nothing). Each is taken out and put in again."""
+        hit = self._rows().where(F.coalesce(cond, F.lit(False)))
+        types = dict(hit.dtypes)
+        fresh = {name: value.cast(types[name]) for name, value in assignments.items()}
+        fresh |= {"_write": F.lit(uuid.uuid4().hex), "_row": F.col("_new_row")}
+        is_new = F.col("_change") == "insert"
+        both = (hit.withColumn("_change", F.explode(F.array(F.lit("delete"), F.lit("insert"))))
+                .withColumn("_new_row", F.monotonically_increasing_id()))
+        return self._record("UPDATE", both.withColumns(
+            {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in fresh.items()}).drop("_new_row"))
 
     def delete(self, cond: Column) -> int:
-        """Remove rows matching ``cond`` (a NULL condition keeps the row)."""
-        v = self._next_version()
-        hit = self.rows_with_identity().where(F.coalesce(cond, F.lit(False)))
-        return self._commit(v, "DELETE", 0, self._write_deletes(hit, v))
+        """Take out the rows that meet ``cond`` (an unknown condition keeps the row)."""
+        hit = self._rows().where(F.coalesce(cond, F.lit(False)))
+        return self._record("DELETE", hit, "delete")
 
     def restore(self, version: int) -> int:
-        """Make ``version`` current again, recorded as a new version: rows
-        missing now are re-added, rows added since are removed."""
-        target = self.rows_with_identity(version)
-        cur = self.rows_with_identity()
-        v = self._next_version()
-        removed = self._write_deletes(cur.join(target.select(*IDENTITY), IDENTITY, "left_anti"), v)
-        back = target.join(cur.select(*IDENTITY), IDENTITY, "left_anti").drop(*IDENTITY)
-        added = self._write_inserts(back, v)
-        return self._commit(v, "RESTORE", added, removed, restored=version)
-
-    # ------------------------------------------------------ retention
-    def expire(self, retain: datetime.timedelta = DEFAULT_RETENTION, dry_run: bool = False,
-               allow_short_retention: bool = False,
-               now: datetime.datetime | None = None) -> list[int]:
-        """Drop history older than ``retain``: keep the current version, every
-        version committed within ``retain`` of now and every version a branch
-        is built on. Returns the versions readable afterwards."""
+        """Make ``version`` current again, as a new version.
+
+        Only what changed since is touched: rows put in later are taken out,
+        rows taken out later are put in again."""
+        then = self._rows(version)
+        later = self._changes([c for c in self._commits() if c._version > version])
+        added = self._rows().where(F.col("_version") > version).withColumn("_change", F.lit("delete"))
+        gone = then.join(later.where("_change = 'delete'").select(*IDENTITY), IDENTITY, "left_semi")
+        return self._record("RESTORE", added.unionByName(_as_inserts(gone)))
+
+    def branch_at(self, version: int, name: str) -> ChangeTable:
+        """A branch that shares the rows up to ``version`` and keeps its own changes."""
+        branch = ChangeTable(self.spark, self.path, name)
+        if self.branch != MAIN or branch._commits():
+            raise ValueError("branches leave the main line, each under a name of its own")
+        branch._record("BRANCH", self._rows(version).limit(0), version=version)
+        return branch
+
+    def retained(self, retain: datetime.timedelta = DEFAULT_RETENTION,
+                 allow_short_retention: bool = False) -> list[int]:
+        """Versions that expiry would keep: the current one, those committed
+        within ``retain`` of now, and those that a branch leaves from."""
         if retain < DEFAULT_RETENTION and not allow_short_retention:
             raise ValueError(f"retention under {DEFAULT_RETENTION.days} days needs an override")
-        now = now or _now()
-        commits = self.commits()
-        latest = self.latest_version()
-        st = self._state()
-        lowest = st["base"]["base_version"] if st["base"] else min(c["version"] for c in commits)
-        cutoff = now - retain
-        keep = [c["version"] for c in commits
-                if c["version"] == latest or datetime.datetime.fromisoformat(c["commit_ts"]) >= cutoff]
-        keep_from = min(keep + st["pins"])
-        keep_from = max(keep_from, lowest)
-        readable = [c["version"] for c in commits if c["version"] >= keep_from]
-        if dry_run or keep_from == lowest:
-            return readable
-        path = f"{self.root}/base/{uuid.uuid4().hex[:12]}"
-        self.rows_with_identity(keep_from).write.parquet(path)
-        self._write_log({"kind": "expire", "version": latest, "base_version": keep_from,
-                         "path": path, "at": now.isoformat()})
-        return readable
-
-    def readable_versions(self) -> list[int]:
-        st = self._state()
-        lo = st["base"]["base_version"] if st["base"] else -1
-        return [c["version"] for c in self.commits() if c["version"] >= lo]
-
-    # ----------------------------------------------- copies and branches
-    def branch(self, version: int, root: str) -> "VersionedTable":
-        """A shallow branch at ``version``: it reads the source's files up to
-        that version and records its own changes separately, so edits to
-        the branch never touch the source. The source pins the version."""
-        self._readable(version)
-        b = VersionedTable(self.spark, root)
-        b._write_log({"kind": "branch_of", "version": version, "source_root": self.root,
-                      "source_version": version})
-        b._commit(version, "BRANCH", 0, 0, source=self.root)
-        self._write_log({"kind": "pin", "version": self.latest_version(), "pinned": version,
-                         "by": root})
-        return b
-
-    def deep_copy_to(self, root: str) -> "VersionedTable":
-        """An independent copy. The first run copies the current state as the
-        copy's base; later runs copy only the versions committed since."""
-        copy = VersionedTable(self.spark, root)
-        latest = self.latest_version()
-        if not copy.commits():
-            path = f"{copy.root}/base/{uuid.uuid4().hex[:12]}"
-            self.rows_with_identity(latest).write.parquet(path)
-            copy._write_log({"kind": "expire", "version": latest, "base_version": latest,
-                             "path": path, "at": _now().isoformat()})
-            copy._commit(latest, "CLONE", self.spark.read.parquet(path).count(), 0,
-                         source=self.root, copied=True)
+        oldest = datetime.datetime.now(datetime.timezone.utc) - retain
+        stored = self.spark.read.parquet(self.path)
+        branched = {r._version for r in stored.where("_operation = 'BRANCH' AND _change = 'commit'")
+                    .select("_version").collect()}
+        commits = self._commits()
+        return [c._version for c in commits if c is commits[-1] or c._version in branched
+                or c._commit_ts.astimezone(datetime.timezone.utc) > oldest]
+
+    def expire(self, path: str, retain: datetime.timedelta = DEFAULT_RETENTION,
+               allow_short_retention: bool = False) -> ChangeTable:
+        """The table without its expired versions, written to ``path``.
+
+        Changes of an expired version move to the next one kept; a row put in
+        and taken out between two kept versions goes. With nothing to expire
+        the table itself is returned. The old folder is the caller's to drop."""
+        if self.branch != MAIN:
+            raise ValueError("history is expired on the main line")
+        kept = self.retained(retain, allow_short_retention)
+        if kept == self.versions():
+            return self
+        stored = self.spark.read.parquet(self.path)
+        next_kept = F.array_min(F.filter(F.lit(kept), lambda v: v >= F.col("_version")))
+        moved = self._changes(self._commits()).where("_change <> 'commit'").withColumn("_version", next_kept)
+        key = [*IDENTITY, "_version"]
+        inserts, deletes = moved.where("_change = 'insert'"), moved.where("_change = 'delete'")
+        rest = stored.where((F.col("_branch") != MAIN) | (F.col("_change") == "commit") & F.col("_version").isin(kept))
+        (inserts.join(deletes.select(*key), key, "left_anti")
+         .unionByName(deletes.join(inserts.select(*key), key, "left_anti")).unionByName(rest)
+         .write.partitionBy(*PLACE).parquet(path))
+        return ChangeTable(self.spark, path)
+
+    def copy_to(self, path: str) -> ChangeTable:
+        """An independent copy at ``path``. The first run copies the current
+        rows, later runs only the versions committed since the last one; the
+        copy's own changes stay."""
+        copy = ChangeTable(self.spark, path)
+        commits, copied = self._commits(), [c._copied_version for c in copy._commits() if c._copied_version is not None]
+        if not copied:
+            copy._record("CLONE", self._rows(), "insert", copied_version=commits[-1]._version)
             return copy
-        done = copy.latest_version()
-        for c in self.commits():
-            v = c["version"]
-            if v <= done:
-                continue
-            added = removed = 0
-            if c["rows_added"]:
-                src = self.spark.read.parquet(f"{self.root}/data").where(F.col(VERSION) == v)
-                src.drop(VERSION).write.mode("overwrite").parquet(f"{copy.root}/data/{VERSION}={v}")
-                added = c["rows_added"]
-            if c["rows_removed"]:
-                src = self.spark.read.parquet(f"{self.root}/deletes").where(F.col(VERSION) == v)
-                src.drop(VERSION).write.mode("overwrite").parquet(f"{copy.root}/deletes/{VERSION}={v}")
-                removed = c["rows_removed"]
-            copy._commit(v, c["operation"], added, removed, source=self.root, copied=True)
+        if max(copied) not in [c._version for c in commits]:
+            raise VersionNotFound(f"version {max(copied)}, the last one copied, has expired: make a new copy")
+        for commit in commits:
+            if commit._version > max(copied):
+                copy._record(commit._operation, self._changes([commit]).where("_change <> 'commit'"),
+                             copied_version=commit._version)
         return copy

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import layout
 from tarn.operators import tables as tb
-from tarn.operators.history import VersionedTable
+from tarn.operators.history import ChangeTable
 from tarn.session import work_dir
 from tarn.sources import files, schemas
 
@@ -27,10 +27,9 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
     return files.read_table(spark, root, "flights")
 
 
-def build_history(spark: SparkSession, root: str, upto: int = 3,
-                  location: str | None = None) -> VersionedTable:
+def build_history(spark: SparkSession, root: str, upto: int = 3) -> ChangeTable:
     """The flight table with versions 0..``upto`` of the carrier-fix history."""
-    t = VersionedTable(spark, location or work_dir(spark, "flights_versioned"))
+    t = ChangeTable(spark, work_dir(spark, "flights_versioned"))
     t.create(flights(spark, root))
     if upto >= 1:
         t.update({"Carrier": F.lit(NEW_CARRIER)}, F.col("Carrier") == OLD_CARRIER)
@@ -49,16 +48,14 @@ def flights_version_as_of(spark: SparkSession, root: str, v: int = 1) -> DataFra
 def flights_update_carrier(spark: SparkSession, root: str, old: str = OLD_CARRIER,
                            new: str = NEW_CARRIER) -> DataFrame:
     """Rename one carrier code, recorded as a new version."""
-    t = VersionedTable(spark, work_dir(spark, "flights_update"))
-    t.create(flights(spark, root))
+    t = build_history(spark, root, upto=0)
     t.update({"Carrier": F.lit(new)}, F.col("Carrier") == old)
     return t.read()
 
 
 def flights_delete_carrier(spark: SparkSession, root: str, carrier: str = OLD_CARRIER) -> DataFrame:
     """Remove one carrier's flights, recorded as a new version."""
-    t = VersionedTable(spark, work_dir(spark, "flights_delete"))
-    t.create(flights(spark, root))
+    t = build_history(spark, root, upto=0)
     t.delete(F.col("Carrier") == carrier)
     return t.read()
 
@@ -80,7 +77,10 @@ def flights_expire_history(spark: SparkSession, root: str,
                            dry_run: bool = False, allow_short_retention: bool = False) -> DataFrame:
     """Versions still readable after expiring history older than ``retain``."""
     t = build_history(spark, root)
-    kept = t.expire(retain, dry_run=dry_run, allow_short_retention=allow_short_retention)
+    if dry_run:
+        kept = t.retained(retain, allow_short_retention)
+    else:
+        kept = t.expire(work_dir(spark, "flights_expired"), retain, allow_short_retention).versions()
     return spark.createDataFrame([(v, True) for v in kept], "version bigint, readable boolean")
 
 
@@ -88,19 +88,18 @@ def flights_deep_copy(spark: SparkSession, root: str) -> DataFrame:
     """Copy the table, change the source (versions 1 and 2), copy again:
     the second run copies only the newer versions."""
     src = build_history(spark, root, upto=0)
-    base = work_dir(spark, "flights_copy")
-    src.deep_copy_to(base)
+    path = work_dir(spark, "flights_copy")
+    src.copy_to(path)
     src.update({"Carrier": F.lit(NEW_CARRIER)}, F.col("Carrier") == OLD_CARRIER)
     src.delete(F.col("Carrier") == NEW_CARRIER)
-    return src.deep_copy_to(base).read()
+    return src.copy_to(path).read()
 
 
 def flights_branch(spark: SparkSession, root: str) -> DataFrame:
     """Branch at version 1 and delete the renamed rows on the branch only."""
-    src = build_history(spark, root, upto=1)
-    br = src.branch(1, work_dir(spark, "flights_branch"))
-    br.delete(F.col("Carrier") == NEW_CARRIER)
-    return br.read()
+    branch = build_history(spark, root, upto=1).branch_at(1, "without_renamed")
+    branch.delete(F.col("Carrier") == NEW_CARRIER)
+    return branch.read()
 
 
 # ------------------------------------------------------ plain table changes

@@ -230,11 +230,7 @@ class RetailFeeds:
                             relative_to=self.landing)
 
     def _has(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return files.read_if_present(self.spark, self.path(table)) is not None
 
     # orders ---------------------------------------------------------
     def run_orders(self) -> DataFrame:

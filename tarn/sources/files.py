@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +36,16 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The dataset at ``path``, or None where nothing is stored yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def csv_scan(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """CSV with header names; every column is read as text."""
     return spark.read.option("header", header).option("inferSchema", False).csv(path)

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tarn.sources.files import read_if_present
+
 AUDIT_COLUMNS = ["proc_time", "source_file"]
 
 
@@ -167,11 +169,9 @@ def save_schema(spark: SparkSession, schema: StructType, path: str) -> None:
 
 
 def load_schema(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        text = spark.read.text(path).collect()[0].value
-    except Exception:
-        return None
-    return StructType.fromJson(json.loads(text))
+    """The schema kept at ``path``, or None before the first run."""
+    saved = read_if_present(spark, path, "text")
+    return None if saved is None else StructType.fromJson(json.loads(saved.first().value))
 
 
 def rescue(text: DataFrame, schema: StructType, col: str = "value",

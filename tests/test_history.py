@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.operators.history import VersionedTable, VersionNotFound
+from tarn.operators.history import ChangeTable, VersionNotFound
 from tarn.session import work_dir
 
 from sorted_rows import rows
@@ -12,7 +12,7 @@ DATA = [("KM", 1), ("KM", 1), ("AA", None), (None, 2), ("KM", None)]
 
 
 def _table(spark):
-    t = VersionedTable(spark, work_dir(spark, "t_hist"))
+    t = ChangeTable(spark, work_dir(spark, "t_hist"))
     t.create(spark.createDataFrame(DATA, "c string, x int"))
     t.update({"c": F.lit("KM-01")}, F.col("c") == "KM")
     t.delete(F.col("c") == "KM-01")
@@ -38,39 +38,53 @@ def test_history_counts(spark):
     assert h == [(0, "WRITE", 5, 0), (1, "UPDATE", 3, 3), (2, "DELETE", 0, 3), (3, "RESTORE", 3, 0)]
 
 
-def test_expire_needs_override_and_keeps_current(spark):
+def test_expiry_needs_an_override_and_keeps_the_current_rows(spark):
     t = _table(spark)
     with pytest.raises(ValueError):
-        t.expire(datetime.timedelta(0))
-    assert t.expire(datetime.timedelta(0), dry_run=True, allow_short_retention=True) == [3]
-    assert rows(t.read(0)) == sorted(DATA, key=repr)  # dry run changes nothing
-    assert t.expire() == [0, 1, 2, 3]
-    assert t.expire(datetime.timedelta(0), allow_short_retention=True) == [3]
+        t.retained(datetime.timedelta(0))
+    assert t.retained(datetime.timedelta(0), allow_short_retention=True) == [3]
+    assert t.expire(work_dir(spark, "unused")) is t
+    left = t.expire(work_dir(spark, "t_expired"), datetime.timedelta(0), allow_short_retention=True)
+    assert left.versions() == [3]
     with pytest.raises(VersionNotFound):
-        t.read(1)
-    assert len(rows(t.read())) == 5
+        left.read(1)
+    assert rows(left.read()) == rows(t.read())
 
 
-def test_branch_is_isolated_and_pins_its_version(spark):
-    src = VersionedTable(spark, work_dir(spark, "t_src"))
-    src.create(spark.createDataFrame(DATA, "c string, x int"))
-    src.update({"c": F.lit("KM-01")}, F.col("c") == "KM")
-    br = src.branch(1, work_dir(spark, "t_branch"))
+def test_branch_is_isolated_and_keeps_its_version_from_expiry(spark):
+    src = _table(spark)
+    br = src.branch_at(1, "fix")
     br.delete(F.col("c") == "KM-01")
-    assert rows(br.read()) == sorted([r for r in DATA if r[0] != "KM"], key=repr)
+    assert rows(br.read()) == rows(src.read(2))
     assert len(rows(src.read())) == 5
-    assert 1 in src.expire(datetime.timedelta(0), allow_short_retention=True)
+    path = work_dir(spark, "t_expired")
+    left = src.expire(path, datetime.timedelta(0), allow_short_retention=True)
+    assert left.versions() == [1, 3]
+    assert rows(left.read(1)) == rows(src.read(1))
+    assert rows(left.read()) == rows(src.read())
+    assert rows(ChangeTable(spark, path, "fix").read()) == rows(br.read())
 
 
-def test_deep_copy_tops_up_with_newer_versions_only(spark):
-    src = VersionedTable(spark, work_dir(spark, "t_src2"))
+def test_copy_takes_newer_versions_and_keeps_its_own_changes(spark):
+    src = ChangeTable(spark, work_dir(spark, "t_src"))
     src.create(spark.createDataFrame(DATA, "c string, x int"))
-    dst = work_dir(spark, "t_copy")
-    src.deep_copy_to(dst)
+    path = work_dir(spark, "t_copy")
+    copy = src.copy_to(path)
+    copy.append(spark.createDataFrame([(9, "own")], "x int, c string"))
+    src.append(spark.createDataFrame([("new", 7)] * 7, "c string, x int"))
     src.update({"c": F.lit("KM-01")}, F.col("c") == "KM")
-    src.delete(F.col("c") == "KM-01")
-    copy = src.deep_copy_to(dst)
-    assert [c["version"] for c in copy.commits()] == [0, 1, 2]
-    assert rows(copy.read()) == rows(src.read())
+    src.copy_to(path)
+    assert rows(copy.read()) == sorted(rows(src.read()) + [("own", 9)], key=repr)
+    assert src.copy_to(path).versions() == [0, 1, 2, 3]
     copy.delete(F.col("c").isNull())
-    assert len(rows(src.read())) == 2
+    assert len(rows(src.read())) == 12
+
+
+def test_a_write_without_its_commit_row_is_passed_over(spark):
+    t = _table(spark)
+    spark.read.parquet(f"{t.path}/_branch=main/_version=0/_change=insert").write.parquet(
+        f"{t.path}/_branch=main/_version=4/_change=insert")
+    assert t.versions() == [0, 1, 2, 3]
+    assert len(rows(t.read())) == 5
+    assert t.delete(F.col("c") == "AA") == 5
+    assert len(rows(t.read())) == 4
