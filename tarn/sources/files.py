@@ -131,7 +131,9 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def refresh_table(spark: SparkSession, name: str) -> DataFrame:
-    """Drop cached file listings so files written by others become visible."""
+    """Make files and partition folders that others wrote since visible."""
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -69,3 +69,6 @@ ORDER = flat_schema(
 STATUS = flat_schema("order_id bigint, order_status string, status_timestamp bigint")
 
 DEVICE_READING = flat_schema("device_id bigint, heartrate double, time timestamp")
+
+# Raw device records; battery and firmware came with later devices.
+DEVICE_LINE = flat_schema("device_id bigint, heartrate double, time timestamp, battery bigint, firmware string")

@@ -14,7 +14,6 @@ its checkpoint without loss or repeats.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable
 
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tarn.sources.files import read_if_present
-
 AUDIT_COLUMNS = ["proc_time", "source_file"]
 
 
@@ -141,57 +138,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
     return df.drop("batch_id") if "batch_id" in df.columns else df
-
-
-# ------------------------------------------------ schema evolution and rescue
-
-def evolve_schema(spark: SparkSession, saved: StructType | None, landing: str,
-                  fmt: str = "json", sample_ratio: float = 1.0) -> StructType:
-    """Schema for the next run: the saved schema plus any new top-level
-    fields inferred from the landed files (a batch pass before the run).
-
-    Known fields keep their saved type; a running stream's schema is fixed,
-    so new columns take effect on the next run."""
-    reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
-    if fmt == "json":
-        reader = reader.option("samplingRatio", sample_ratio)
-    inferred = reader.load(landing).schema
-    if saved is None:
-        return inferred
-    known = set(saved.fieldNames())
-    return StructType(list(saved.fields) + [f for f in inferred.fields if f.name not in known])
-
-
-def save_schema(spark: SparkSession, schema: StructType, path: str) -> None:
-    """Keep a schema between runs (one small JSON document)."""
-    (spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
-     .write.mode("overwrite").text(path))
-
-
-def load_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema kept at ``path``, or None before the first run."""
-    saved = read_if_present(spark, path, "text")
-    return None if saved is None else StructType.fromJson(json.loads(saved.first().value))
-
-
-def rescue(text: DataFrame, schema: StructType, col: str = "value",
-           rescued: str = "_rescued_data") -> DataFrame:
-    """Parse JSON lines with ``schema`` and keep what does not fit.
-
-    Top-level fields the schema lacks, and values that do not convert to the
-    declared type, are kept as a JSON object in ``rescued`` (NULL when
-    nothing was rescued); typed columns hold NULL for ill-typed values."""
-    raw = F.from_json(F.col(col), "map<string,string>")
-    names = F.array(*[F.lit(f.name) for f in schema.fields])
-
-    def pick(k, v):
-        cond = ~F.array_contains(names, k)
-        for f in schema.fields:
-            if f.dataType.simpleString() != "string":
-                cond = cond | ((k == F.lit(f.name)) & v.isNotNull() & v.try_cast(f.dataType).isNull())
-        return cond
-
-    kept = F.map_filter(raw, pick)
-    parsed = F.from_json(F.col(col), schema)
-    return (text.select(parsed.alias("__p"), kept.alias("__r"))
-            .select("__p.*", F.when(F.size("__r") > 0, F.to_json("__r")).alias(rescued)))

@@ -1,32 +1,44 @@
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarn.operators import relational as rel
 from tarn.session import work_dir
 from tarn.sources import schemas
-from tarn.streaming import ingest
+from tarn.streaming import evolving, ingest
 
 from sorted_rows import rows
 
 
-def test_rescue_keeps_unknown_and_ill_typed_fields(spark):
-    # Made-up order records for the test: one clean, one with an extra field and a bad type.
-    text = spark.createDataFrame(
-        [('{"order_id": 1, "customer_id": 7, "order_timestamp": 1690000000, "notifications": "Y"}',),
-         ('{"order_id": "x1", "customer_id": 7, "coupon": "SAVE", "notifications": "N"}',)], "value string")
-    out = {r.notifications: r for r in ingest.rescue(text, schemas.ORDER).collect()}
-    assert out["Y"]._rescued_data is None and out["Y"].order_id == 1
-    assert out["N"].order_id is None
-    assert out["N"]._rescued_data == '{"order_id":"x1","coupon":"SAVE"}'
+DEVICE = StructType(schemas.DEVICE_LINE.fields[:4])  # all but the firmware
 
 
-def test_schema_evolves_between_runs(spark):
+def test_values_that_fit_no_column_are_rescued(spark):
+    # Made-up and partly broken device records for the test.
+    cases = {
+        '{"device_id": 1, "heartrate": 60, "time": null}': (1, 60.0, None),
+        '{"device_id": 1.5, "heartrate": "60", "HeartRate": 61.5}':
+            (None, None, '{"HeartRate":61.5,"device_id":1.5,"heartrate":"60"}'),
+        '{"device_id": 1, "firmware": {"major": 2}}': (1, None, '{"firmware":{"major":2}}'),
+        '{"device_id": 1} tail': (None, None, '{"device_id": 1} tail'),
+        '{"device_id": 1},{"device_id": 2}': (None, None, '{"device_id": 1},{"device_id": 2}'),
+        '{"device_id": 1, "hea': (None, None, '{"device_id": 1, "hea'),
+        '[1]': (None, None, '[1]'),
+        '': (None, None, ''),
+    }
+    lines = spark.createDataFrame([(c, c) for c in cases], "text string, value string")
+    got = {r.text: (r.device_id, r.heartrate, r._rescued_data)
+           for r in evolving.typed_records(lines, DEVICE).collect()}
+    assert got == cases
+
+
+def test_new_fields_become_columns_in_the_load_that_meets_them(spark):
     base = work_dir(spark, "t_evolve")
-    spark.createDataFrame([(1, "a")], "a long, b string").write.json(f"{base}/landing/1")
-    first = ingest.evolve_schema(spark, None, f"{base}/landing")
-    ingest.save_schema(spark, first, f"{base}/schema")
-    spark.createDataFrame([(2, "b", 3.5)], "a long, b string, c double").write.json(f"{base}/landing/2")
-    second = ingest.evolve_schema(spark, ingest.load_schema(spark, f"{base}/schema"), f"{base}/landing")
-    assert second.fieldNames() == ["a", "b", "c"]
+    args = (spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint", DEVICE, ["device_id", "heartrate"])
+    spark.createDataFrame([('{"device_id": 1}',)], "value string").write.text(f"{base}/landing/a")
+    assert evolving.load_lines(*args).columns == ["source_file", "device_id", "heartrate", "_rescued_data"]
+    spark.createDataFrame([('{"device_id": 2, "battery": 9}',)], "value string").write.text(f"{base}/landing/b")
+    assert rows(evolving.load_lines(*args), "device_id", "battery") == [(1, None), (2, 9)]
+    assert evolving.load_lines(*args).count() == 2
 
 
 def test_file_ingestion_loads_each_file_once(spark):
