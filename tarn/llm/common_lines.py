@@ -2,7 +2,7 @@
 
 A line that many documents of one host carry (menus, notices, footers) says
 nothing about the document it stands in. Such lines are found by counting,
-for each host, the distinct documents around each normalised line, then taken
+for each host, the distinct texts that hold each normalised line, then taken
 out; a document of which little remains is rejected."""
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.bytetext import ByteText, mix, pieces, repeated, seen_before, signed, windows, within
+from tarn.llm.bytetext import ByteText, pieces, repeated, seen_before, signed, windows, within
 from tarn.session import work_dir
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-_SCHEMA = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, lines array<struct<line: long, around: long, words: int, nth: int>>")
-_LINE = pa.struct([("line", pa.int64()), ("around", pa.int64()), ("words", pa.int32()), ("nth", pa.int32())])
+_SCHEMA = ("doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+           "n_repeat_words long, lines array<struct<line: long, words: int, nth: int>>")
+_LINE = pa.struct([("line", pa.int64()), ("words", pa.int32()), ("nth", pa.int32())])
 
 
 def _lowered(text: ByteText) -> ByteText:
@@ -52,15 +52,13 @@ def _measure(text: ByteText) -> dict[str, np.ndarray]:
     # Normalised line: lower case, from its first to its last word.
     first_word = np.searchsorted(start, a)
     line = _lowered(text).hashes(start[first_word], end[first_word + words - 1])
-    none = np.uint64(0)
-    before = np.where(np.append(True, owner[1:] != owner[:-1])[:len(a)], none, np.roll(line, 1))
-    after = np.where(np.append(owner[1:] != owner[:-1], True)[:len(a)], none, np.roll(line, -1))
     return {
+        "text_hash": signed(text.hashes(text.offsets[:-1], text.offsets[1:])),
         "n_words": per_doc(doc), "word_chars": text.per_text(inside & text.characters()),
         "n_symbols": text.per_text(_SYMBOL[text.data]),
         "n_dup_lines": per_doc(owner[seen_before(within(text.hashes(a, b), owner))]),
         "n_repeat_words": per_doc(doc[covered]),
-        "owner": owner, "line": signed(line), "around": signed(mix(before * np.uint64(3) + after)),
+        "owner": owner, "line": signed(line),
         "words": words.astype(np.int32), "nth": nth.astype(np.int32),
     }
 
@@ -71,7 +69,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             m = _measure(text)
             cuts = np.searchsorted(m["owner"], np.arange(len(text) + 1)).astype(np.int32)
             lines = pa.StructArray.from_arrays([pa.array(m[f.name]) for f in _LINE], fields=list(_LINE))
-            counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+            counts = ["text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
             own = batch.slice(first, len(text))
             yield pa.RecordBatch.from_arrays(
                 [own.column("doc_id"), own.column("host"), *(pa.array(m[c]) for c in counts),
@@ -93,12 +91,12 @@ def common_lines(measures: DataFrame, min_documents: int = 10, max_share: float
     """Lines (host, line) above the limit: found in more than ``max_share`` of
     the host's documents, and in at least ``min_documents``.
 
-    Copies of one document count once: two documents are distinct for a line
-    only if the lines next to it differ. So a page that was crawled a thousand
-    times keeps its text, while a footer under a thousand texts goes."""
-    lines = measures.select("host", F.inline("lines"))
-    hosts = measures.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    found = (lines.groupBy("host", "line", "around").agg(F.lit(1).alias("one"))
+    Documents with equal texts count as one, in the share as well. So a page
+    that was crawled a thousand times keeps its text, while a footer under a
+    thousand texts goes."""
+    lines = measures.select("host", "text_hash", F.inline("lines"))
+    hosts = measures.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    found = (lines.select("host", "line", "text_hash").distinct()
              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("found"))
              .where(F.col("found") >= min_documents))
     return (found.join(hosts, found.host.eqNullSafe(hosts.host))
@@ -131,7 +129,7 @@ def judge_documents(docs: DataFrame, host: str = "source", min_share_left: float
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     common_words = F.coalesce("n_common_words", F.lit(0))
-    verdicts = (measures.drop("lines", "host").join(found, "doc_id", "left")
+    verdicts = (measures.drop("lines", "host", "text_hash").join(found, "doc_id", "left")
                 .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         base_failed.alias("base_failed"),
                         (~base_failed & (F.col("n_words") - common_words

@@ -130,6 +130,16 @@ def test_common_lines_go_and_copies_stay(spark):
     assert out[5] == prose(5, 30) and out[70] == copied and 200 not in out and footer in out[201]
 
 
+def test_common_lines_count_distinct_texts(spark):
+    """All lines of a footer go, also where most documents are copies; a line that one text repeats stays."""
+    footer, chorus = "Read more on our pages\nAll rights reserved\nContact us", "and so the song goes on"
+    rows = [(i, f"{prose(i, 30)}\n{footer}", "h") for i in range(20)] + [(i, prose(50, 30), "h") for i in range(20, 2100)]
+    song = "\n".join(f"{prose(400 + k, 30)}\n{chorus}" for k in range(12))
+    rows.append((3000, song, "h"))
+    out = {r.doc_id: r.text for r in common_lines.cleaned_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(out[i] == prose(i, 30) for i in range(20)) and out[3000] == song
+
+
 def test_quality_model_learns_and_is_held_out(spark, docs, none):
     shout = lambda k: "\n".join(prose(k * 10 + j, 12).upper() + "!!" for j in range(4))
     calm = lambda k: "\n".join(prose(k * 10 + j, 12) + "." for j in range(4))
