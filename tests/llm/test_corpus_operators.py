@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarn.llm import (common_lines, license_scan, line_quality, near_duplicates, order_minhash, packing,
                       repeated_passages, sentence_pieces, shards, warc)
 
@@ -204,6 +205,14 @@ def test_packing_loses_nothing(docs, texts, none):
     assert max(used.values()) <= 256 and packing.pack_documents(none, path).count() == 0
 
 
+def test_packed_documents_hold_their_text(spark, docs, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = {}
+    for r in sorted(corpus_pipeline.packed_documents(spark, docs, "").collect(), key=lambda r: r.start):
+        found[r.doc_id] = found.get(r.doc_id, []) + np.frombuffer(r.ids, "<u4").tolist()
+    assert {k: packing.tokenizer(path).decode(ids[:-1]) for k, ids in found.items()} == {k: t or "" for k, t in enumerate(texts)}
+
+
 def test_first_fit_matches_a_plain_scan():
     sizes = np.random.default_rng(3).integers(1, 100, 300)
     room, expected = [], np.zeros(300, int)
