@@ -4,7 +4,8 @@ Each record is a gzip member of its own. The reader checks every member or
 plain record: it must decompress, have its stated length, end in an empty
 line and match its digests. After a failed check it searches for the next
 member or version line, goes on from there, and reports the bytes between as a
-gap, so that one bad block costs one record."""
+gap, so that one bad block costs one record. A member of many records is
+searched in the same way, as far as it decompresses."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r?\n")
+_NEXT_INSIDE = re.compile(rb"WARC/1\.\d\r?\n")
 _SAME_PAYLOAD = "http://netpreservefoundation.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "file string, at long, type string, record_id string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 GAP = "file string, gap_start long, gap_end long, reason string"
@@ -67,60 +69,117 @@ def _record(data: bytes, at: int) -> tuple[dict, int]:
         raise ValueError("wrong length or cut short")
     block, kind = data[body:end], fields.get("warc-type", "")
     http, gap, payload = block.partition(b"\r\n\r\n") if "http" in fields.get("content-type", "") else (b"", b"", block)
+    proven = False
     for name, part in (("warc-block-digest", block), ("warc-payload-digest", payload)):
         stated = fields.get(name, "")
-        if stated.lower().startswith("sha1:") and (kind != "revisit" or part is block) and stated[5:] != digest(part):
-            raise ValueError(f"{name} differs")
+        if stated.lower().startswith("sha1:") and (kind != "revisit" or part is block):
+            if stated[5:] != digest(part):
+                raise ValueError(f"{name} differs")
+            proven = True
     length = re.search(rb"(?im)^content-length:\s*(\d+)", http) if kind == "revisit" else None
     return {"type": kind, "record_id": fields.get("warc-record-id", "").strip("<>") or None,
             "url": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
             "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
-            "payload_bytes": int(length[1]) if length else len(payload), "payload": payload}, end + 4
+            "payload_bytes": int(length[1]) if length else len(payload), "payload": payload, "proven": proven}, end + 4
+
+
+def _inflated(data: bytes, at: int) -> bytes:
+    """What the damaged member at ``at`` decompresses to before it fails."""
+    stream, out, rest = zlib.decompressobj(31), [], b""
+    for most in (1 << 20, 1 << 10, 1):
+        # After a failure the same bytes are read again in smaller steps.
+        while not stream.eof:
+            if not rest:
+                rest, at = data[at:at + (1 << 16)], at + (1 << 16)
+            before, ended = stream.copy(), not rest
+            try:
+                out.append(stream.decompress(rest, most))
+            except zlib.error:
+                stream = before
+                break
+            rest = stream.unconsumed_tail
+            if ended and not out[-1]:
+                return b"".join(out)
+    return b"".join(out)
+
+
+def _packed_end(data: bytes, at: int, size: int) -> int:
+    """Where the first ``size`` bytes of the member at ``at`` end in the file."""
+    stream = zlib.decompressobj(31)
+    stream.decompress(memoryview(data)[at:], size)
+    return len(data) - len(stream.unconsumed_tail or stream.unused_data)
 
 
-def _records_of(data: bytes, at: int) -> tuple[list[dict], int]:
-    """All records of the member, or the plain record, that starts at ``at``."""
+def _items_of(data: bytes, at: int) -> tuple[list[dict], int, str]:
+    """Records and inner gaps of the member, or the plain record, at ``at``,
+    where they end, and what is wrong with the member behind them."""
     if not data.startswith(_MEMBER, at):
         record, end = _record(data, at)
-        return [record], end
-    stream = zlib.decompressobj(31)
+        return [record | {"at": at}], end, ""
+    stream, fault, corrupt = zlib.decompressobj(31), "", False
     try:
         inner = stream.decompress(memoryview(data)[at:])
+        if not stream.eof:
+            fault = "member is cut short"
     except zlib.error as error:
-        raise ValueError(f"member does not decompress: {error}") from error
-    if not stream.eof:
-        raise ValueError("member is cut short")
-    records, here = [], 0
-    while here < len(inner):
-        record, here = _record(inner, here)
-        records.append(record)
-    return records, len(data) - len(stream.unused_data)
-
-
-def salvage(data: bytes) -> Iterator[dict]:
-    """Every sound record of an archive, and every gap between them.
-
-    Records have ``at``, the start of their member; gaps have gap_start,
-    gap_end and the reason of the first failed check."""
+        inner, fault, corrupt = _inflated(data, at), f"member does not decompress: {error}", True
+
+    def read(inner: bytes, at: int) -> tuple[list[dict], int, str]:
+        record, end = _record(inner, at)
+        if corrupt and not record["proven"]:
+            raise ValueError("no digest, in a corrupt member")
+        return [record | {"at": at, "end": end}], end, ""
+
+    found = list(_search(inner, read, _NEXT_INSIDE))
+    sound = [k for k, item in enumerate(found) if "at" in item]
+    # Headers have no digest, so a lone record in corrupt bytes cannot be trusted.
+    if (found or fault) and (not sound or corrupt and len(found) == 1):
+        raise ValueError(fault or found[0]["reason"])
+    if fault:
+        found = found[:sound[-1] + 1]
+        end = _packed_end(data, at, found[-1]["end"])
+    else:
+        end = len(data) - len(stream.unused_data)
+    return [item | {"at": at} if "at" in item else
+            {"gap_start": at, "gap_end": end, "reason": f"{item['reason']}, bytes {item['gap_start']} to {item['gap_end']} of the member"}
+            for item in found], end, fault
+
+
+def _search(data: bytes, read: Callable[[bytes, int], tuple[list[dict], int, str]], following: re.Pattern) -> Iterator[dict]:
+    """All that ``read`` finds sound; after a failure it is tried again where
+    ``following`` matches next."""
     at, gap, reason = 0, None, ""
     while at < len(data):
         try:
-            records, end = _records_of(data, at)
+            items, end, fault = read(data, at)
         except ValueError as error:
             if gap is None:
                 gap, reason = at, str(error)
-            found = _NEXT.search(data, at + 1)
+            found = following.search(data, at + 1)
             at = found.start() if found else len(data)
             continue
         if gap is not None:
             yield {"gap_start": gap, "gap_end": at, "reason": reason}
             gap = None
-        yield from ({"at": at} | record for record in records)
+        yield from items
         at = end
+        if fault:
+            gap, reason = at, fault
+            found = following.search(data, at)
+            at = found.start() if found else len(data)
     if gap is not None:
         yield {"gap_start": gap, "gap_end": len(data), "reason": reason}
 
 
+def salvage(data: bytes) -> Iterator[dict]:
+    """Every sound record of an archive, and every gap between them.
+
+    Records have ``at``, the start of their member; gaps have gap_start,
+    gap_end and the reason of the first failed check. A gap between records of
+    one member spans the member, and its reason names the bytes inside."""
+    return _search(data, _items_of, _NEXT)
+
+
 def write_pages(pages: DataFrame, path: str, date: str, min_bytes: int = 0, per_file: int = 2000) -> None:
     """Write one record per page (page_id, url, html) under ``path``.
 

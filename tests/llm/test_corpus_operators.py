@@ -270,6 +270,27 @@ def test_salvage_skips_only_damaged_records(pack):
     assert [(r["gap_start"], r["gap_end"]) for r in found if "reason" in r] == [(0, 4), (start[1], start[2]), (start[3], start[4])]
 
 
+def test_salvage_searches_inside_members():
+    """One member of many records, with damage made for the test."""
+    rng = np.random.default_rng(8)
+    records = [warc.page_record(f"urn:page:{k}", f"http://x/{k}", "2024-01-01T00:00:00Z", rng.bytes(3000)) for k in range(6)]
+    numbers = lambda data: [r["record_id"][-1] for r in warc.salvage(data) if "at" in r]
+    gaps = lambda data: [r for r in warc.salvage(data) if "reason" in r]
+    after = warc.member(warc.page_record("urn:page:9", "u", "2024-01-01T00:00:00Z", b"after"))
+    bad = records[2][:-40] + bytes([records[2][-40] ^ 1]) + records[2][-39:]
+    inner = zlib.compress(b"".join([*records[:2], bad, *records[3:]]), 6, 31)
+    assert numbers(inner + after) == ["0", "1", "3", "4", "5", "9"]
+    assert [(r["gap_start"], r["gap_end"]) for r in gaps(inner + after)] == [(0, len(inner))]
+    for level in (0, 6):
+        whole = zlib.compress(b"".join(records), level, 31)
+        cut = whole[:len(whole) * 7 // 12]
+        assert numbers(cut) == ["0", "1", "2"] and gaps(cut)[0]["gap_end"] == len(cut)
+        assert numbers(cut + after) == ["0", "1", "2", "9"] and gaps(cut + after)[0]["gap_end"] == len(cut)
+        flipped = whole[:len(whole) * 7 // 12] + bytes([whole[len(whole) * 7 // 12] ^ 1]) + whole[len(whole) * 7 // 12 + 1:]
+        assert set("012") <= set(numbers(flipped + after)) and numbers(flipped + after)[-1] == "9"
+        assert len(numbers(flipped + after)) == len(set(numbers(flipped + after)))
+
+
 def test_pieces_round_trip_with_spans(docs, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentence_pieces.encoder(path).model
