@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,10 +31,15 @@ _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 @functools.lru_cache(maxsize=2)
 def tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a rank file (base64 token, rank per line).
-    Names of special tokens in a text are ordinary text."""
+    Tokens that the JSON file of the same name adds to the vocabulary, if there
+    is one, are its special tokens."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added, beside = {}, os.path.splitext(path)[0] + ".json"
+    if os.path.exists(beside):
+        with open(beside, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class FreeRoom:
@@ -74,7 +80,7 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def tokenized(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` token ids: whole ones first, then the rest."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(vocabulary).encode_ordinary
+        encode = functools.partial(tokenizer(vocabulary).encode, allowed_special="all")
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for first, text in pieces(batch.column("text")):
@@ -99,7 +105,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
                    group_size: int = 20_000, with_ids: bool = False) -> DataFrame:
     """Pack every document's token ids, each followed by ``end_id``.
 
-    ``vocabulary`` is the rank file. Returns one row per piece: doc_id, start
+    ``vocabulary`` is the rank file. The name of a special token in a text
+    becomes that token. Returns one row per piece: doc_id, start
     (ids of the document before it), length, ids_crc32 (of little-endian
     unsigned 32-bit ids), doc_tokens, with ``with_ids`` also ids in that form,
     then sequence_id and offset in the sequence. NULL is an empty text, which

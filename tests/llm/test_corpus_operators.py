@@ -213,6 +213,12 @@ def test_packed_documents_hold_their_text(spark, docs, texts):
     assert {k: packing.tokenizer(path).decode(ids[:-1]) for k, ids in found.items()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_special_tokens_in_a_text_are_read(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    row = packing.pack_documents(spark.createDataFrame([(1, "a<|endoftext|> b")], "doc_id long, text string"), path, with_ids=True).first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [64, 50256, 275, 1]
+
+
 def test_first_fit_matches_a_plain_scan():
     sizes = np.random.default_rng(3).integers(1, 100, 300)
     room, expected = [], np.zeros(300, int)
