@@ -94,6 +94,12 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates.duplicate_classes(none).count() == 0
 
 
+def test_near_duplicates_ignore_how_often_a_line_occurs(spark):
+    rows = [(10 * k + j, prose(k, 140) + f"\n{prose(500 + k, 25)}" * 20 * j) for k in range(5) for j in range(2)]
+    got = dict(near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {k: k - k % 10 for k, _ in rows}
+
+
 def test_register_matches_estimate_weighted_similarity():
     items = np.arange(1, 301, dtype=np.uint64) * np.uint64(977)
     a, b = np.ones(200), np.r_[np.ones(100), np.full(100, 3.0)]
