@@ -94,6 +94,13 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates.duplicate_classes(none).count() == 0
 
 
+def test_near_duplicates_are_found_among_similar_pages(spark):
+    """Pages of one template at a similarity of 0.79, in pairs at 0.82."""
+    page = lambda k: f"{prose(1000, 1000)} {prose(2000 + k // 2, 21)} {prose(3000 + k, 112)}"
+    rows = spark.createDataFrame([(k, page(k)) for k in range(80)], "doc_id long, text string").repartition(3)
+    assert dict(near_duplicates.duplicate_classes(rows).collect()) == {k: k - k % 2 for k in range(80)}
+
+
 def test_near_duplicates_ignore_how_often_a_line_occurs(spark):
     rows = [(10 * k + j, prose(k, 140) + f"\n{prose(500 + k, 25)}" * 20 * j) for k in range(5) for j in range(2)]
     got = dict(near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
