@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import (common_lines, line_quality, near_duplicates, order_minhash, packing, repeated_passages,
-                      sentence_pieces, shards, warc)
+from tarn.llm import (collocations, common_lines, line_quality, near_duplicates, order_minhash, packing,
+                      repeated_passages, sentence_pieces, shards, warc)
 from tarn.session import work_dir
 from tarn.sources.files import read_table
 
@@ -74,3 +74,8 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def line_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the quality rules, and with which counts?"""
     return common_lines.judge_documents(read_table(spark, root, "documents"))[0]
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Which phrases of each language belong together?"""
+    return collocations.collocations(read_table(spark, root, "documents"))
