@@ -150,13 +150,14 @@ def phrase_counts(docs: DataFrame, threshold: int, shards: int = SHARDS, slots:
     counted = "lang string, phrase string, size int, began int, slot long, count long"
     reached, scan, latest = np.full(slots, NEVER, np.uint8), 0, -1
     while scan <= latest + shards:
-        table = spark.sparkContext.broadcast(reached)
+        table = spark.sparkContext.broadcast(pa.compress(reached.tobytes(), "lz4", asbytes=True))
 
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan, table=table) -> Iterator[pa.RecordBatch]:
+            known = np.frombuffer(pa.decompress(table.value, slots, "lz4", asbytes=True), np.uint8)
             for batch in batches:
                 for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                     data = np.frombuffer(text.as_buffer(), np.uint8)
-                    for size, start, end, began, slot, count in phrases(lang, data, table.value, scan, shards):
+                    for size, start, end, began, slot, count in phrases(lang, data, known, scan, shards):
                         n = len(start)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(n, lang, object), pa.string()), _slices(data, start, end).cast(pa.string()),
@@ -175,7 +176,7 @@ def phrase_counts(docs: DataFrame, threshold: int, shards: int = SHARDS, slots:
         now = spark.read.parquet(f"{folder}/counts/scan={scan}").where(
             (F.col("size") < LONGEST) & (F.col("count") >= threshold) & (F.col("before") < threshold))
         entries = now.select(F.col("slot").cast("int")).distinct().toPandas()["slot"].to_numpy()
-        table.unpersist()
+        table.destroy()
         entries = entries[reached[entries] == NEVER]
         if len(entries):
             reached = reached.copy()
