@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def decode_payload(df: DataFrame, cols=("key", "value")) -> DataFrame:
-    """Message key and value bytes as UTF-8 text; NULL stays NULL."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+def valid_json(col: str | Column) -> Column:
+    """The text where it is exactly one JSON value, else NULL.
+
+    Spark's JSON functions pass over text after a complete value. Read as the
+    first element of an array, such text is an error or moves the second one."""
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(F.get_json_object(F.concat(F.lit("["), text, F.lit(",0]")), "$[1]") == "0", text)
 
 
 def json_path(col: str | Column, path: str) -> Column:
@@ -17,47 +21,21 @@ def json_path(col: str | Column, path: str) -> Column:
 
     NULL when the path is absent, its value is JSON null or the text is not
     valid JSON; field names are case-sensitive."""
-    return F.get_json_object(F.col(col) if isinstance(col, str) else col, path)
-
-
-def json_parse(col: str | Column, schema: StructType) -> Column:
-    """Parse JSON text with a declared schema; fields outside it are dropped.
-
-    Malformed text (a truncated document, for instance) gives NULL in every
-    field rather than the fields read before the break: the parser records
-    such rows in a corrupt-record slot, which nulls the whole struct."""
-    slot = "_corrupt_record"
-    with_slot = StructType(list(schema.fields) + [StructField(slot, StringType())])
-    parsed = F.from_json(F.col(col) if isinstance(col, str) else col, with_slot,
-                         {"columnNameOfCorruptRecord": slot, "mode": "PERMISSIVE"})
-    return F.when(parsed[slot].isNull(), parsed.dropFields(slot))
+    return F.get_json_object(valid_json(col), path)
 
 
 def parse_json_columns(df: DataFrame, col: str | Column, schema: StructType,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the JSON text in ``col`` parsed into top-level columns.
 
-    Same rules as ``json_parse``. The parsed struct unfolds through a
-    generator, which later filters are not pushed below, so each text is parsed
-    a single time."""
+    Fields outside the schema are dropped. Malformed text (a truncated document,
+    for instance) gives NULL in every column: the parser records such rows in a
+    corrupt-record slot. The parsed struct unfolds through a generator, which
+    later filters are not pushed below, so each text is parsed a single time."""
     slot = "_corrupt_record"
     with_slot = StructType(list(schema.fields) + [StructField(slot, StringType())])
-    text = F.col(col) if isinstance(col, str) else col
-    parsed = F.from_json(text, with_slot, {"columnNameOfCorruptRecord": slot, "mode": "PERMISSIVE"})
+    parsed = F.from_json(valid_json(col), with_slot, {"columnNameOfCorruptRecord": slot, "mode": "PERMISSIVE"})
     names = [f"__{f.name}" for f in with_slot.fields]
     unfolded = df.select(*keep, F.inline(F.array(parsed)).alias(*names))
     ok = F.col(f"__{slot}").isNull()
     return unfolded.select(*keep, *[F.when(ok, F.col(f"`__{f.name}`")).alias(f.name) for f in schema.fields])
-
-
-def json_parse_sampled(col: str | Column, sample: str) -> Column:
-    """Parse with the schema inferred from one literal sample document.
-
-    The sample is folded to a constant schema at planning time; fields the
-    sample lacks (or holds as empty objects) are lost."""
-    return F.from_json(F.col(col) if isinstance(col, str) else col, F.schema_of_json(F.lit(sample)))
-
-
-def json_encode(df: DataFrame, name: str = "body") -> DataFrame:
-    """Pack each row into one JSON object column; NULL fields are omitted."""
-    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias(name))

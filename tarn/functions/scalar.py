@@ -6,7 +6,6 @@ whole-stage code generation and push down like any other predicate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,27 +33,6 @@ def epoch_seconds_to_timestamp(c: str | Column) -> Column:
     return F.timestamp_seconds(_col(c))
 
 
-def epoch_seconds_to_date(c: str | Column) -> Column:
-    """Epoch seconds to the UTC calendar date (session time zone is UTC)."""
-    return F.to_date(F.timestamp_seconds(_col(c)))
-
-
 def epoch_micros_to_date(c: str | Column) -> Column:
     """Epoch microseconds to the UTC calendar date."""
     return F.to_date(F.timestamp_micros(_col(c)))
-
-
-def concat_case(rules: Sequence[tuple[Column, str]], default: str, value: str | Column) -> Column:
-    """Pick a prefix by the first matching condition and prepend it to
-    ``value``. A NULL condition counts as not matched; a NULL value gives NULL."""
-    prefix = None
-    for cond, text in rules:
-        prefix = (F.when(F.coalesce(cond, F.lit(False)), F.lit(text)) if prefix is None
-                  else prefix.when(F.coalesce(cond, F.lit(False)), F.lit(text)))
-    prefix = F.lit(default) if prefix is None else prefix.otherwise(F.lit(default))
-    return F.concat(prefix, _col(value))
-
-
-def decode_utf8(c: str | Column) -> Column:
-    """Bytes to text; NULL stays NULL."""
-    return _col(c).cast("string")

@@ -1,10 +1,10 @@
 """Data-quality rules with warn, drop and fail actions.
 
 A rule is a named boolean expression; a row violates it when the expression
-is false or NULL. All rules are counted in one aggregation pass over the
-input before any row is dropped, a ``fail`` violation raises before anything
-is written, and ``drop`` rules then filter in the same projection as the
-rest of the job.
+is false or NULL. Rules are counted before any row is dropped, either by a
+report of their own or by the job that writes the rows. A ``fail`` violation
+stops the job before anything is published, and ``drop`` rules filter in the
+same projection as the rest of the job.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ACTIONS = ("warn", "drop", "fail")
@@ -56,11 +56,6 @@ def raise_on_fail(counts: dict[str, int], rules: Sequence[Rule]) -> None:
         raise ExpectationFailed(f"rules with the fail action were violated: {failed}")
 
 
-def expect_warn(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Keep violating rows; the caller records ``rule_report`` beside them."""
-    return df
-
-
 def expect_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Drop rows that violate any ``drop`` rule."""
     conds = [r.holds() for r in rules if r.action == "drop"]
@@ -84,3 +79,31 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[s
     break a drop rule. Returns the kept rows and the counts."""
     counts = expect_fail(df, rules)
     return expect_drop(df, rules), counts
+
+
+class Counted:
+    """Rows on their way to a table, with their violations counted on the way.
+
+    ``rows`` are the input without those that break a ``drop`` rule. The job that
+    writes them evaluates every rule in the same pass. A row that breaks a ``fail``
+    rule stops that job, so it commits no file. ``violations`` holds the counts
+    once the job is done."""
+
+    def __init__(self, df: DataFrame, rules: Sequence[Rule]):
+        self.rules = rules
+        self._seen = Observation()
+        for rule in rules:
+            if rule.action == "fail":
+                broken = F.raise_error(F.lit(f"rule with the fail action was violated: {rule.name}")).cast("boolean")
+                df = df.where(F.when(rule.holds(), True).otherwise(broken))
+        counts = [F.count_if(~rule.holds()).alias(rule.name) for rule in rules]
+        self.rows = expect_drop(df.observe(self._seen, *counts) if rules else df, rules)
+
+    @property
+    def violations(self) -> dict[str, int]:
+        return self._seen.get
+
+    def report(self) -> DataFrame:
+        """(rule, action, violations), as ``rule_report`` gives them."""
+        found = [(rule.name, rule.action, self.violations[rule.name]) for rule in self.rules]
+        return self.rows.sparkSession.createDataFrame(found, "rule string, action string, violations bigint")

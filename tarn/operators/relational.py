@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 
 def project(df: DataFrame, exprs: Mapping[str, str | Column]) -> DataFrame:
@@ -22,11 +22,6 @@ def project(df: DataFrame, exprs: Mapping[str, str | Column]) -> DataFrame:
                        for name, e in exprs.items()])
 
 
-def project_except(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Every column but the named ones."""
-    return df.drop(*cols)
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b,
                   [left[c].eqNullSafe(right[c]) for c in cols])
@@ -53,16 +48,6 @@ def set_intersect(a: DataFrame, b: DataFrame) -> DataFrame:
     return left.join(right, null_safe_on(left, right, cols), "left_semi")
 
 
-def join_outer(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
-    """Left, right or full outer join."""
-    return left.join(right, on, how)
-
-
-def join_semi_anti(left: DataFrame, right: DataFrame, on, anti: bool = False) -> DataFrame:
-    """Rows of ``left`` with (semi) or without (anti) a match in ``right``."""
-    return left.join(right, on, "left_anti" if anti else "left_semi")
-
-
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row holding the row count."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -75,12 +60,6 @@ def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "count"
     return df.groupBy(*keys).agg(measure.alias(name))
 
 
-def group_stats(df: DataFrame, keys: Sequence[str | Column], col: str) -> DataFrame:
-    """Maximum, minimum and mean of ``col`` per group, NULLs ignored."""
-    return df.groupBy(*keys).agg(F.max(col).alias("max"), F.min(col).alias("min"),
-                                 F.avg(col).alias("avg"))
-
-
 def null_percentage(df: DataFrame, col: str, name: str = "null_pct") -> DataFrame:
     """100 x NULL rows / all rows in one pass; NULL for an empty input."""
     return df.agg(F.try_divide(F.count_if(F.col(col).isNull()) * F.lit(100.0),
@@ -93,17 +72,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def collect_sorted_set(col: str | Column) -> Column:
-    """Distinct non-NULL values of a group, sorted; empty when none."""
-    return F.sort_array(F.collect_set(col))
-
-
-def collect_array_union(col: str | Column) -> Column:
-    """Distinct non-NULL elements across a group's arrays, sorted; NULL
-    arrays are skipped and an all-NULL group gives an empty list."""
-    return F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_list(col)))))
-
-
 def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str,
               values: Sequence[str], measure: str) -> DataFrame:
     """One column per listed value holding the sum of ``measure``; an empty
@@ -153,10 +121,6 @@ def profile(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def is_text(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, StringType)
-
-
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to the given types; text that does not convert
     becomes NULL instead of failing the job."""

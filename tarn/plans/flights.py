@@ -202,15 +202,21 @@ def flights_left_weather(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ raw reports
 
+def count_flights(rows: DataFrame) -> DataFrame:
+    return rel.count_rows(rows, "flights")
+
+
 def flight_count(spark: SparkSession, root: str) -> DataFrame:
-    return rel.count_rows(flights(spark, root), "flights")
+    return count_flights(flights(spark, root))
 
 
-def airport_name_match_count(spark: SparkSession, root: str,
-                             needle: str = "International") -> DataFrame:
+def count_name_matches(rows: DataFrame, needle: str = "International") -> DataFrame:
     """Flights whose origin airport name contains ``needle`` (case-sensitive)."""
-    return rel.count_rows(flights(spark, root)
-                          .where(F.col("OriginAirportName").contains(needle)), "matches")
+    return rel.count_rows(rows.where(F.col("OriginAirportName").contains(needle)), "matches")
+
+
+def airport_name_match_count(spark: SparkSession, root: str, needle: str = "International") -> DataFrame:
+    return count_name_matches(flights(spark, root), needle)
 
 
 def flights_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +248,7 @@ def label_null_percentage(spark: SparkSession, root: str) -> DataFrame:
     return rel.null_percentage(flights(spark, root), "DepDel15")
 
 
-def _delays_per_origin(df: DataFrame) -> DataFrame:
+def delays_per_origin(df: DataFrame) -> DataFrame:
     return (df.where(F.col("DepDelay") >= 15)
             .groupBy(F.col("OriginAirportName").alias("origin"))
             .agg(F.count(F.lit(1)).alias("total_delays"))
@@ -251,22 +257,27 @@ def _delays_per_origin(df: DataFrame) -> DataFrame:
 
 def delays_by_airport(spark: SparkSession, root: str) -> DataFrame:
     """Departures delayed 15 minutes or more per origin airport name."""
-    return _delays_per_origin(flights(spark, root))
+    return delays_per_origin(flights(spark, root))
 
 
-def delays_by_airport_day(spark: SparkSession, root: str, year: int = 2025, month: int = 1,
-                          day: int = 7) -> DataFrame:
+def delays_on_day(rows: DataFrame, year: int = 2025, month: int = 1, day: int = 7) -> DataFrame:
     """As ``delays_by_airport`` for one date; the date filter reaches the scan
     (and prunes directories when the table is laid out by date)."""
-    f = flights(spark, root).where((F.col("Year") == year) & (F.col("Month") == month)
-                                   & (F.col("DayofMonth") == day))
-    return _delays_per_origin(f)
+    return delays_per_origin(rows.where((F.col("Year") == year) & (F.col("Month") == month) & (F.col("DayofMonth") == day)))
+
+
+def delays_by_airport_day(spark: SparkSession, root: str, year: int = 2025, month: int = 1,
+                          day: int = 7) -> DataFrame:
+    return delays_on_day(flights(spark, root), year, month, day)
+
+
+def delays_in_months(rows: DataFrame, year: int = 2024, months: Sequence[int] = (10, 11)) -> DataFrame:
+    return delays_per_origin(rows.where((F.col("Year") == year) & F.col("Month").isin(list(months))))
 
 
 def delays_by_airport_two_months(spark: SparkSession, root: str, year: int = 2024,
                                  months: Sequence[int] = (10, 11)) -> DataFrame:
-    f = flights(spark, root).where((F.col("Year") == year) & F.col("Month").isin(list(months)))
-    return _delays_per_origin(f)
+    return delays_in_months(flights(spark, root), year, months)
 
 
 def top_delay_airports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -277,13 +288,17 @@ def top_delay_airports(spark: SparkSession, root: str, k: int = 10) -> DataFrame
                             F.asc_nulls_last("origin_airport")], k)
 
 
-def delay_stats_by_airport(spark: SparkSession, root: str) -> DataFrame:
-    return (flights(spark, root).groupBy(F.col("OriginAirportName").alias("origin"))
+def delay_stats(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(F.col("OriginAirportName").alias("origin"))
             .agg(F.max("DepDelay").alias("maxdelay"), F.min("DepDelay").alias("mindelay"),
                  F.avg("DepDelay").alias("avgdelay"))
             .orderBy(F.desc_nulls_last("maxdelay")))
 
 
+def delay_stats_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    return delay_stats(flights(spark, root))
+
+
 def delayed_route_names(spark: SparkSession, root: str) -> DataFrame:
     return (flights(spark, root).where(F.col("DepDel15") == 1)
             .groupBy("OriginAirportName", "DestAirportName")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarn.functions.json import valid_json
 from tarn.plans import retail
 from tarn.session import work_dir
 from tarn.sources import files
@@ -47,7 +48,7 @@ def customers_history(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """How many records passed and failed each quality rule, per run?"""
     entry = "array<struct<name: string, dataset: string, passed_records: bigint, failed_records: bigint>>"
-    found = F.from_json("details", f"flow_progress struct<data_quality: struct<expectations: {entry}>>")
+    found = F.from_json(valid_json("details"), f"flow_progress struct<data_quality: struct<expectations: {entry}>>")
     rows = files.read_table(spark, root, "run_log").select(
         F.col("origin.update_id").alias("update_id"), F.inline(found["flow_progress"]["data_quality"]["expectations"]))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
@@ -79,7 +80,7 @@ def purchase_totals_check(spark: SparkSession, root: str, sample: str = (
     """Does each purchase's stated total equal the sum of its items?
 
     ``sample`` is a JSON document; its fields and types are the ones read."""
-    event = F.from_json(F.col("value").cast("string"), F.schema_of_json(F.lit(sample)))
+    event = F.from_json(valid_json(F.col("value").cast("string")), F.schema_of_json(F.lit(sample)))
     rows = (files.read_table(spark, root, "click_messages").select("topic", "partition", "offset", "value")
             .dropDuplicates(["topic", "partition", "offset"]).select("partition", "offset", event.alias("e")))
     total = lambda c, kind: F.when(F.size("e.items") > 0, F.aggregate(

@@ -3,7 +3,7 @@
 Dataset graph (each arrow is a job; streaming tables read their input once
 per landed row, derived tables are recomputed from their inputs):
 
-    orders landing   -> orders_bronze   -> orders_silver -> orders_by_date
+    orders landing   -> orders_bronze   -> orders_silver -> orders_by_date (added up per batch)
     customers landing-> customers_bronze -> customers_bronze_clean
                      -> customers_silver (current, via change data capture)
                      -> customer_counts_state_gold
@@ -13,12 +13,14 @@ per landed row, derived tables are recomputed from their inputs):
 
 The batch functions take feed DataFrames (for instance the landed tables of
 a dataset folder) and compute the same tables in one pass; ``RetailFeeds``
-runs the incremental version over landing folders with checkpoints.
+runs the incremental version over landing folders with checkpoints, and
+``RetailUpdate`` runs all of its jobs as one update.
 """
 
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from tarn.operators import quality as dq
 from tarn.operators import tables as tb
 from tarn.sources import files, schemas
 from tarn.streaming import cdc as scdc
-from tarn.streaming import ingest
+from tarn.streaming import folding, ingest
 
 # Orders must be placed after this instant (UTC), or the update fails.
 ORDER_DATE_FLOOR = datetime.datetime(2021, 1, 1, tzinfo=datetime.timezone.utc)
@@ -98,6 +100,11 @@ def orders_by_date(silver: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_daily_orders")))
 
 
+def total_orders(counts: DataFrame) -> DataFrame:
+    """Daily counts of several batches as one row per day."""
+    return counts.groupBy("order_date").agg(F.sum("total_daily_orders").alias("total_daily_orders"))
+
+
 def clean_customers(bronze: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Validated customer changes and the rule counts (fails on a NULL id)."""
     kept, counts = dq.apply_rules(bronze, CUSTOMER_RULES)
@@ -235,21 +242,19 @@ class RetailFeeds:
     # orders ---------------------------------------------------------
     def run_orders(self) -> DataFrame:
         self._bronze("orders", schemas.ORDER, "orders_bronze")
-        silver_path = self.path("orders_silver")
+        daily = self.path("orders_by_date_batches")
 
         def to_silver(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                rows = checked_orders_silver(batch)
-                rows.write.mode("overwrite").parquet(ingest.batch_output(silver_path, batch_id))
-            finally:
-                batch.unpersist()
+            written = ingest.batch_output(self.path("orders_silver"), batch_id)
+            dq.Counted(orders_silver_rows(batch), ORDER_RULES).rows.write.mode("overwrite").parquet(written)
+            counts = orders_by_date(self.spark.read.parquet(written))
+            counts.write.mode("overwrite").parquet(ingest.batch_output(daily, batch_id))
 
         ingest.foreach_batch(ingest.table_stream(self.spark, self.path("orders_bronze"),
                                                  max_files=self.max_files),
                              to_silver, self.checkpoint("orders_silver"))
-        silver = ingest.read_batches(self.spark, silver_path)
-        files.write_overwrite(orders_by_date(silver), self.path("orders_by_date"))
+        folding.fold_batches(self.spark, daily, total_orders)
+        files.write_overwrite(folding.merged_batches(self.spark, daily, total_orders), self.path("orders_by_date"))
         return self.spark.read.parquet(self.path("orders_by_date"))
 
     def orders_silver(self) -> DataFrame:
@@ -261,17 +266,10 @@ class RetailFeeds:
         clean_path, rules_path = self.path("customers_bronze_clean"), self.path("customer_rules")
 
         def to_clean(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                counts = dq.rule_report(batch, CUSTOMER_RULES).withColumn(
-                    "batch_id", F.lit(batch_id).cast("bigint"))
-                local = {r["rule"]: r["violations"] for r in counts.collect()}
-                dq.raise_on_fail(local, CUSTOMER_RULES)
-                counts.write.mode("overwrite").parquet(ingest.batch_output(rules_path, batch_id))
-                kept = dq.expect_drop(batch, CUSTOMER_RULES).select(*CLEAN_CUSTOMER_COLUMNS)
-                kept.write.mode("overwrite").parquet(ingest.batch_output(clean_path, batch_id))
-            finally:
-                batch.unpersist()
+            counted = dq.Counted(batch, CUSTOMER_RULES)
+            counted.rows.select(*CLEAN_CUSTOMER_COLUMNS).write.mode("overwrite").parquet(
+                ingest.batch_output(clean_path, batch_id))
+            counted.report().write.mode("overwrite").parquet(ingest.batch_output(rules_path, batch_id))
 
         ingest.foreach_batch(ingest.table_stream(self.spark, self.path("customers_bronze"),
                                                  max_files=self.max_files),
@@ -331,10 +329,65 @@ class RetailFeeds:
         return out
 
 
-def loaded_files(bronze: DataFrame) -> DataFrame:
-    """Files recorded in a bronze table, with rows and first load time."""
-    return bronze.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
-                                             F.min("proc_time").alias("loaded_at"))
+class RetailUpdate(RetailFeeds):
+    """Every retail dataset brought up to date in one update.
+
+    New landing files are first copied to a checked area, each file once. Rules
+    with the fail action are evaluated on the way, so a broken one ends the update
+    before any dataset has changed. Then the jobs run in the order of the datasets
+    they read, on the checked rows alone; files that land meanwhile wait for the
+    next update. ``update_log`` gets one row per dataset and update."""
+
+    def _checked(self, feed: str) -> str:
+        return self.path(f"_checked/{feed}")
+
+    def _check(self, feed: str, schema, rules: list[dq.Rule]) -> None:
+        stream = ingest.file_stream(self.spark, f"{self.landing}/{feed}", schema, max_files=self.max_files)
+
+        def copy(batch: DataFrame, batch_id: int) -> None:
+            dq.Counted(batch, rules).rows.write.mode("overwrite").parquet(
+                ingest.batch_output(self._checked(feed), batch_id))
+
+        ingest.foreach_batch(ingest.with_audit(stream, self.landing), copy, self.checkpoint(f"checked_{feed}"))
+
+    def _bronze(self, feed: str, schema, table: str) -> None:
+        rows = ingest.table_stream(self.spark, self._checked(feed), max_files=self.max_files).drop("batch_id")
+        writer = rows.writeStream.format("parquet").option("checkpointLocation", self.checkpoint(table))
+        ingest.run_to_end(ingest.start(writer, path=self.path(table)))
+
+    def datasets(self) -> dict[str, DataFrame]:
+        """All datasets, each after those it is made from."""
+        stored = lambda name: self.spark.read.parquet(self.path(name))
+        return {
+            "orders_bronze": stored("orders_bronze"),
+            "orders_silver": self.orders_silver(),
+            "orders_by_date": stored("orders_by_date"),
+            "customers_bronze": stored("customers_bronze"),
+            "customers_bronze_clean": ingest.read_batches(self.spark, self.path("customers_bronze_clean")),
+            "customers_silver": self.customers_current(),
+            "customer_counts_state_gold": stored("customer_counts_state_gold"),
+            "subscribed_order_emails_v": subscribed_emails(self.orders_silver(), self.customers_current()),
+            "status_bronze": stored("status_bronze"),
+            "status_silver": stored("status_silver"),
+            "email_updates": stored("email_updates"),
+        }
+
+    def update(self) -> DataFrame:
+        """Process what has landed; (dataset, rows) of every dataset afterwards."""
+        order_date = dq.Rule("valid_date", lambda: epoch_seconds_to_timestamp("order_timestamp") > F.lit(ORDER_DATE_FLOOR), "fail")
+        self._check("orders", schemas.ORDER, [order_date])
+        self._check("customers", schemas.CUSTOMER_CHANGE, [r for r in CUSTOMER_RULES if r.action == "fail"])
+        self._check("statuses", schemas.STATUS, [])
+        self.run_all()
+        counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+                  for name, rows in self.datasets().items()]
+        log = self.path("update_log")
+        past = files.read_if_present(self.spark, log)
+        number = 1 if past is None else past.agg(F.max("update")).first()[0] + 1
+        (reduce(DataFrame.unionByName, counts).select(F.lit(number).cast("bigint").alias("update"), "dataset", "rows",
+                                                      F.current_timestamp().alias("finished_at"))
+         .coalesce(1).write.mode("append").parquet(log))
+        return self.spark.read.parquet(log).where(F.col("update") == number).select("dataset", "rows")
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
@@ -413,3 +466,19 @@ UNION ALL
 SELECT s.customer_id, s.name, s.email, s.address, s.city, s.state, s.zip_code, s.timestamp FROM s
 WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.customer_id = s.customer_id)
   AND NOT coalesce(s.operation = 'DELETE', false)"""
+
+
+RETAIL_FEEDS_UPDATE_SQL = f"""
+WITH current AS ({_CURRENT}), subscribed AS ({SUBSCRIBED_ORDER_EMAILS_SQL}),
+     statuses AS (SELECT * FROM status_feed WHERE status_timestamp > {STATUS_CUTOFF})
+SELECT 'orders_bronze' AS dataset, count(*) AS rows FROM order_feed
+UNION ALL SELECT 'orders_silver', count(*) FROM order_feed
+UNION ALL SELECT 'orders_by_date', count(DISTINCT CAST(make_timestamp(order_timestamp * 1000000) AS DATE)) FROM order_feed
+UNION ALL SELECT 'customers_bronze', count(*) FROM customer_feed
+UNION ALL SELECT 'customers_bronze_clean', count(*) FROM ({_CLEAN})
+UNION ALL SELECT 'customers_silver', count(*) FROM current
+UNION ALL SELECT 'customer_counts_state_gold', count(*) FROM (SELECT DISTINCT state FROM current)
+UNION ALL SELECT 'subscribed_order_emails_v', count(*) FROM subscribed
+UNION ALL SELECT 'status_bronze', count(*) FROM status_feed
+UNION ALL SELECT 'status_silver', count(*) FROM statuses
+UNION ALL SELECT 'email_updates', count(*) FROM statuses JOIN subscribed USING (order_id)"""

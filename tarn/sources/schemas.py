@@ -59,6 +59,13 @@ CLICK_EVENT = StructType([
     StructField("user_id", StringType()),
 ])
 
+# What the sales figures need of a click event; only purchases state a revenue.
+PURCHASE = StructType([
+    StructField("ecommerce", StructType([StructField("purchase_revenue_in_usd", DoubleType())])),
+    StructField("event_timestamp", LongType()),
+    StructField("items", ArrayType(ITEM)),
+])
+
 CUSTOMER_CHANGE = flat_schema(
     "customer_id bigint, name string, email string, address string, city string, "
     "state string, zip_code string, operation string, timestamp bigint")

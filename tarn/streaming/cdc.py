@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.operators import cdc
-from tarn.sources.files import read_if_present
+from tarn.streaming.folding import fold_batches, merged_batches
 from tarn.streaming.ingest import batch_output, foreach_batch
 
 
@@ -36,37 +36,12 @@ def apply_changes_stream(changes: DataFrame, state_dir: str, checkpoint: str,
 
     query = foreach_batch(winners, write, checkpoint, trigger=trigger, name=name, output_mode="update")
     if not query.isActive:
-        fold_batches(changes.sparkSession, state_dir, keys)
+        fold_batches(changes.sparkSession, state_dir, lambda rows: cdc.latest_winners(rows, keys))
     return query
 
 
-def _folded_through(spark: SparkSession, state_dir: str) -> int:
-    """Last batch in the compact table; -1 before there is one."""
-    done = read_if_present(spark, f"{state_dir}/_folded_through")
-    return -1 if done is None else done.agg(F.max("batch_id")).first()[0]
-
-
-def _winners(spark: SparkSession, state_dir: str, keys: Sequence[str], through: int) -> DataFrame:
-    later = spark.read.parquet(state_dir).where(F.col("batch_id") > through).drop("batch_id")
-    folded = later.limit(0) if through < 0 else spark.read.parquet(f"{state_dir}/_folded/{through}")
-    return cdc.merge_winners(folded, later, keys)
-
-
-def fold_batches(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> None:
-    """Write the winners of all batches so far as one compact table.
-
-    It counts once its batch id is recorded, so a broken-off fold is done again."""
-    through = _folded_through(spark, state_dir)
-    emitted = read_if_present(spark, state_dir)
-    last = None if emitted is None else emitted.agg(F.max("batch_id")).first()[0]
-    if last is None or last <= through:
-        return
-    _winners(spark, state_dir, keys, through).write.mode("overwrite").parquet(f"{state_dir}/_folded/{last}")
-    spark.createDataFrame([(last,)], "batch_id bigint").write.mode("append").parquet(f"{state_dir}/_folded_through")
-
-
 def current_table(spark: SparkSession, state_dir: str, keys: Sequence[str],
                   columns: Sequence[str], load_time: str | None = None) -> DataFrame:
     """The visible current rows: latest winner per key, tombstones hidden."""
-    winners = _winners(spark, state_dir, keys, _folded_through(spark, state_dir))
+    winners = merged_batches(spark, state_dir, lambda rows: cdc.latest_winners(rows, keys))
     return cdc.visible(winners, keys, columns, load_time)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarn.functions.json import valid_json
 from tarn.operators.tables import read_evolved
 from tarn.sources.files import read_if_present
 from tarn.streaming.ingest import batch_output, file_stream, foreach_batch, relative_source_file
@@ -30,14 +31,9 @@ JSON_KINDS = {
 
 
 def json_fields(line: str) -> Column:
-    """Fields of a JSON object by name; NULL for any other text.
-
-    The parser passes over text after a complete value, so the line is read as
-    the only element of an array, where such text is an error."""
-    one = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
-    whole = F.schema_of_variant(one).startswith("ARRAY<OBJECT") & F.try_variant_get(one, "$[1]", "variant").isNull()
-    return F.when(whole & F.col(line).rlike(r"\}\s*$"),
-                  F.try_variant_get(one, "$[0]", "variant")).cast("map<string,variant>")
+    """Fields of a JSON object by name; NULL for any other text."""
+    value = F.try_parse_json(valid_json(line))
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value).cast("map<string,variant>")
 
 
 def _typed(value: Column, data_type: str) -> Column:

@@ -90,7 +90,7 @@ def ingest_files(spark: SparkSession, landing: str, schema: StructType, table: s
                  checkpoint: str, fmt: str = "json", trigger: str = "available_now",
                  max_files: int | None = None, max_bytes: int | None = None,
                  name: str | None = None, wait: bool = True,
-                 relative_to: str | None = None) -> StreamingQuery:
+                 relative_to: str | None = None, interval: str = "10 seconds") -> StreamingQuery:
     """Append newly landed files, with load time and source file, to a
     bronze Parquet table. Each file is loaded once however often this runs.
 
@@ -100,7 +100,7 @@ def ingest_files(spark: SparkSession, landing: str, schema: StructType, table: s
                       relative_to or landing)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    q = start(writer, trigger, name=name, path=table)
+    q = start(writer, trigger, interval, name=name, path=table)
     return run_to_end(q) if wait and trigger in ("available_now", "once") else q
 
 
@@ -120,11 +120,11 @@ def table_stream(spark: SparkSession, table: str, max_files: int | None = None,
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: str = "available_now", name: str | None = None,
-                  output_mode: str = "append", wait: bool = True) -> StreamingQuery:
+                  output_mode: str = "append", wait: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Run ``fn(batch, batch_id)`` for each micro-batch, with a checkpoint."""
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(fn))
-    q = start(writer, trigger, name=name)
+    q = start(writer, trigger, interval, name=name)
     return run_to_end(q) if wait and trigger in ("available_now", "once") else q
 
 
@@ -138,3 +138,20 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
     return df.drop("batch_id") if "batch_id" in df.columns else df
+
+
+def relanded_files(loaded: DataFrame, landed: DataFrame) -> DataFrame:
+    """Files whose landed rows differ from those that were loaded from them.
+
+    A file is loaded once by its name, so a corrected one that lands again under
+    that name is passed over. Both sides have ``source_file`` and the same other
+    columns. Their rows are compared as bags: order doesn't matter, repeats count
+    and NULL equals NULL. Returns source_file, loaded_rows, landed_rows, missed_rows
+    (landed, but not loaded) and stale_rows (loaded, but no longer there)."""
+    sides = (loaded.withColumn("__side", F.lit(-1)).unionByName(landed.withColumn("__side", F.lit(1))))
+    rows = sides.groupBy(*loaded.columns).agg(F.count_if(F.col("__side") < 0).alias("loaded"), F.count_if(F.col("__side") > 0).alias("landed"))
+    more = F.col("landed") - F.col("loaded")
+    return (rows.groupBy("source_file").agg(
+        F.sum("loaded").alias("loaded_rows"), F.sum("landed").alias("landed_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("missed_rows"), F.sum(F.greatest(-more, F.lit(0))).alias("stale_rows"))
+        .where("missed_rows + stale_rows > 0"))

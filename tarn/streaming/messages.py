@@ -59,3 +59,38 @@ def reconcile_counts(source: DataFrame, sink: DataFrame) -> DataFrame:
     counts = tagged.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
                         F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("sink_rows"))
     return counts.withColumn("matched", F.col("source_rows") == F.col("sink_rows"))
+
+
+class Relay:
+    """Rows of one table sent through a message system into another table.
+
+    Sink and source are named by Spark format and options, so any system with a
+    text ``value`` per message will do. Each stream keeps its own progress, so
+    either can be stopped and started again. Messages are landed as they came and
+    decoded afterwards."""
+
+    def __init__(self, spark: SparkSession, store: str, sink: tuple[str, dict], source: tuple[str, dict]):
+        self.spark, self.store, self.sink, self.source = spark, store, sink, source
+
+    def publish(self, rows: DataFrame, trigger: str = "available_now") -> StreamingQuery:
+        """Send each new row of the stream ``rows`` as a JSON object."""
+        fmt, options = self.sink
+        writer = (json_bodies(rows).withColumnRenamed("body", "value").writeStream.format(fmt).options(**options)
+                  .option("checkpointLocation", f"{self.store}/_checkpoints/publish"))
+        return run_to_end(start(writer, trigger))
+
+    def land(self, trigger: str = "available_now") -> StreamingQuery:
+        """Store all messages that arrived since the last call, from the earliest."""
+        fmt, options = self.source
+        raw = self.spark.readStream.format(fmt).options(**options).load()
+        writer = (raw.writeStream.format("parquet").option("checkpointLocation", f"{self.store}/_checkpoints/land"))
+        return run_to_end(start(writer, trigger, path=f"{self.store}/messages"))
+
+    def decoded(self, schema: StructType) -> DataFrame:
+        """The landed messages as rows of ``schema``."""
+        row = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
+        return self.spark.read.parquet(f"{self.store}/messages").select(F.inline(F.array(row)))
+
+    def delivery(self, sent: DataFrame) -> DataFrame:
+        """Rows sent and messages landed, and whether they agree."""
+        return reconcile_counts(sent, self.spark.read.parquet(f"{self.store}/messages"))
