@@ -146,7 +146,9 @@ def cleaned_documents(docs: DataFrame, host: str = "source", **limits) -> DataFr
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
     left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("common", i)), "\n")
     text = F.when(F.col("common").isNull(), F.col("row.text")).otherwise(left)
-    out = rows.join(kept.withColumnRenamed("doc_id", "id"), "id").withColumn("text", text)
+    # Repeated rows have equal verdicts; one of them serves all.
+    kept = kept.groupBy(F.col("doc_id").alias("id")).agg(F.first("common").alias("common"))
+    out = rows.join(kept, "id").withColumn("text", text)
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

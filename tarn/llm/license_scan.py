@@ -26,12 +26,26 @@ TEMPLATES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
+                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"],
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
 }
+# A licence must be closer than every other one by this much, or none is named.
+MARGIN = 0.01
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 
@@ -55,7 +69,7 @@ class Notices:
 
     def __init__(self, templates: dict[str, list[str]]):
         texts = [(name, text.encode()) for name, all_texts in sorted(templates.items()) for text in all_texts]
-        self.names = [name for name, _ in texts]
+        self.licences, self.licence = np.unique([name for name, _ in texts], return_inverse=True)
         self.text = ByteText(np.frombuffer(b"".join(t for _, t in texts), np.uint8),
                              np.cumsum([0, *(len(t) for _, t in texts)]))
         self.hashes, _, self.doc, _ = _words(self.text)
@@ -67,7 +81,7 @@ class Notices:
         return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
 
     def vectors(self, weights: np.ndarray) -> np.ndarray:
-        table = np.zeros((len(self.names), len(weights)))
+        table = np.zeros((len(self.licence), len(weights)))
         np.add.at(table, (self.doc, self.find(self.hashes)), 1)
         table *= weights
         return table / np.linalg.norm(table, axis=1, keepdims=True)
@@ -92,14 +106,15 @@ def word_weights(files: DataFrame, notices: Notices) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + np.append(counts[:-2], 0))) + 1
 
 
-def _closest(text: ByteText, notices: Notices, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best template and its cosine over all lines and paragraphs of each text."""
+def _closest(text: ByteText, notices: Notices, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The closest licence of each text, its cosine, the largest over all lines
+    and paragraphs, and how much closer it is than every other licence."""
     word, start, doc, _ = _words(text)
     line_start, line_end, owner = text.lines()
     line = np.searchsorted(line_start, start, side="right") - 1
     blank = np.bincount(line, minlength=len(line_start)) == 0
     paragraph = np.cumsum(blank | np.append(True, owner[1:] != owner[:-1])[:len(owner)])
-    best, cosine = np.zeros(len(text), np.int64), np.zeros(len(text))
+    cosines = np.zeros((len(notices.licences), len(text)))
     known = notices.find(word)
     for unit in (line, paragraph[line]):
         size = int(unit.max(initial=0)) + 1
@@ -113,27 +128,26 @@ def _closest(text: ByteText, notices: Notices, weights: np.ndarray, vectors: np.
         for k in range(len(vectors)):
             dot = np.bincount(unit[some], weights=value * vectors[k][known[some]], minlength=size)
             near = dot / np.sqrt(np.maximum(square, 1e-9))
-            top = np.zeros(len(text))
-            np.maximum.at(top, text_of, near)
-            best, cosine = np.where(top > cosine, k, best), np.maximum(top, cosine)
-    return best, cosine
+            np.maximum.at(cosines[notices.licence[k]], text_of, near)
+    ranked = np.sort(cosines, axis=0)
+    return cosines.argmax(axis=0), ranked[-1], ranked[-1] - (ranked[-2] if len(ranked) > 1 else 0)
 
 
 def own_licences(files: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """Add ``similarity``, the best cosine, and ``own``, that licence or NULL
-    below ``least``, to (id, path, text); the text goes."""
+    below ``least`` or next to an equally close one, to (id, path, text); the text goes."""
     notices = Notices(templates or TEMPLATES)
     weights = word_weights(files, notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, names = notices.vectors(weights), np.array(notices.names, object)
+        vectors, names = notices.vectors(weights), notices.licences.astype(object)
         for batch in batches:
             for first, text in pieces(batch.column("text")):
-                best, cosine = _closest(text, notices, weights, vectors)
+                best, cosine, ahead = _closest(text, notices, weights, vectors)
                 rows = batch.slice(first, len(text))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("path"), pa.array(np.minimum(cosine, 1)),
-                     pa.array(np.where(cosine >= least, names[best], None), pa.string())],
+                     pa.array(np.where((cosine >= least) & (ahead >= MARGIN), names[best], None), pa.string())],
                     names=["id", "path", "similarity", "own"])
     return files.select("id", "path", "text").mapInArrow(scan, "id long, path string, similarity double, own string")
 

@@ -13,13 +13,14 @@ import functools
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarn.llm.bytetext import pieces
 
@@ -42,6 +43,20 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Text to token ids. The split pattern gives up on runs of about a million
+    blanks; the slower tokenizer of the JSON file reads such texts to the same ids."""
+    fast = functools.partial(tokenizer(path).encode, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast(text)
+        except ValueError:
+            whole = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+            return whole.encode(text, add_special_tokens=False).ids
+    return encode
+
+
 class FreeRoom:
     """Tournament tree: each node holds the most room of any bin below it."""
 
@@ -80,7 +95,7 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def tokenized(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` token ids: whole ones first, then the rest."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(tokenizer(vocabulary).encode, allowed_special="all")
+        encode = encoder(vocabulary)
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for first, text in pieces(batch.column("text")):
@@ -105,7 +120,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
                    group_size: int = 20_000, with_ids: bool = False) -> DataFrame:
     """Pack every document's token ids, each followed by ``end_id``.
 
-    ``vocabulary`` is the rank file. The name of a special token in a text
+    ``vocabulary`` is the rank file, with the JSON file beside it. The name of a special token in a text
     becomes that token. Returns one row per piece: doc_id, start
     (ids of the document before it), length, ids_crc32 (of little-endian
     unsigned 32-bit ids), doc_tokens, with ``with_ids`` also ids in that form,
