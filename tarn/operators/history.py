@@ -1,32 +1,27 @@
-"""Tables that keep every earlier version, as one Parquet table of changes.
-
-Each write adds rows to the change table: ``_change`` says whether a row was
-put in (``insert``) or taken out (``delete``), ``_version``, ``_commit_ts`` and
-``_operation`` say when and by what. The rows at a version are those put in up
-to it and not taken out again. ``_write`` and ``_row`` name one inserted row for
-good, so repeated rows and NULLs come back exactly.
-
-The table is partitioned by branch, version and kind of change, so reading a
-version opens no later files and finding the taken-out rows opens no others.
-A version counts once its ``commit`` row, which is written last, is there;
-what a failed write left behind is passed over. One job writes at a time.
+"""Tables whose earlier states stay readable, by two plain columns.
+
+Every row carries ``valid_from``, the version that brought it in, and
+``valid_to``, the version that took it out (NULL: still there). The state at a
+version is one filter on these columns. A change is a projection of all rows
+without a shuffle, so several changes that are stored together cost one pass.
+
+A ``History`` is a value: each change gives a new one and leaves the old one as
+it was. ``store`` writes it to a new folder, partitioned by ``valid_to``, so that
+reading the present state opens no superseded rows.
 """
 
 from __future__ import annotations
 
 import datetime
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarn.sources.files import read_if_present
-
-MAIN = "main"
-IDENTITY = ["_write", "_row"]
-STAMPS = ["_commit_ts", "_operation", "_copied_version"]
-PLACE = ["_branch", "_version", "_change"]
+SPAN = ["valid_from", "valid_to"]
+VERSIONS = "version bigint, commit_ts timestamp, operation string"
 DEFAULT_RETENTION = datetime.timedelta(days=7)
 
 
@@ -34,190 +29,138 @@ class VersionNotFound(ValueError):
     """The requested version does not exist or has been expired."""
 
 
-def _as_inserts(rows: DataFrame) -> DataFrame:
-    """Rows to be put in, each under a new identity."""
-    return rows.withColumns({"_write": F.lit(uuid.uuid4().hex), "_row": F.monotonically_increasing_id(),
-                             "_change": F.lit("insert")})
-
-
-class ChangeTable:
-    """A table, or a branch of it, whose every write is a readable version."""
-
-    def __init__(self, spark: SparkSession, path: str, branch: str = MAIN):
-        if not branch.isidentifier():
-            raise ValueError(f"not a branch name: {branch!r}")
-        self.spark, self.path, self.branch = spark, path.rstrip("/"), branch
-
-    def _commits(self) -> list[Row]:
-        """Commit rows that lead to this branch's current state, oldest first.
-
-        A branch starts with a commit row under the version it leaves from."""
-        stored = read_if_present(self.spark, self.path)
-        if stored is None:
-            return []
-        rows = stored.where("_change = 'commit'").select(*PLACE, *STAMPS).orderBy("_version").collect()
-        own = [r for r in rows if r._branch == self.branch]
-        if self.branch == MAIN or not own:
-            return own
-        return [r for r in rows if r._branch == MAIN and r._version <= own[0]._version] + own[1:]
-
-    def versions(self) -> list[int]:
-        """Versions that can be read."""
-        return [c._version for c in self._commits()]
-
-    def _changes(self, commits: list[Row]) -> DataFrame:
-        stored = self.spark.read.parquet(self.path)
-        main = [c._version for c in commits if c._branch == MAIN]
-        own = [c._version for c in commits if c._branch != MAIN]
-        return stored.where((F.col("_branch") == MAIN) & F.col("_version").isin(main)
-                            | (F.col("_branch") == self.branch) & F.col("_version").isin(own))
-
-    def _rows(self, version: int | None = None) -> DataFrame:
-        """Rows at ``version`` with the columns of the change table."""
-        commits = self._commits()
-        if not commits or version is not None and version not in [c._version for c in commits]:
-            raise VersionNotFound(f"{self.path} has no version {version}")
-        changes = self._changes([c for c in commits if version is None or c._version <= version])
-        return changes.where("_change = 'insert'").join(
-            changes.where("_change = 'delete'").select(*IDENTITY), IDENTITY, "left_anti")
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc)
+
+
+def _valid_at(version: int | Column) -> Column:
+    return (F.col("valid_from") <= version) & (F.col("valid_to").isNull() | (F.col("valid_to") > version))
+
+
+@dataclass(frozen=True)
+class History:
+    """``rows`` of all readable versions, and (version, time, operation) of each."""
+
+    rows: DataFrame
+    versions: tuple[tuple[int, datetime.datetime, str], ...]
+
+    @property
+    def current(self) -> int:
+        return self.versions[-1][0]
+
+    def _require(self, version: int) -> None:
+        if version not in [v for v, _, _ in self.versions]:
+            raise VersionNotFound(f"there is no version {version}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at ``version`` (default: now)."""
-        rows = self._rows(version)
-        return rows.select(*[c for c in self.spark.read.parquet(self.path).columns
-                             if c not in IDENTITY + STAMPS + PLACE])
-
-    def history(self) -> DataFrame:
-        """One row per version: commit time, operation, rows added and removed."""
-        return (self._changes(self._commits()).groupBy(F.col("_version").cast("bigint").alias("version"))
-                .agg(F.max("_commit_ts").alias("commit_ts"), F.max("_operation").alias("operation"),
-                     F.count_if(F.col("_change") == "insert").alias("rows_added"),
-                     F.count_if(F.col("_change") == "delete").alias("rows_removed"))
-                .orderBy("version"))
-
-    def _record(self, operation: str, changes: DataFrame, kind: str | None = None,
-                copied_version: int | None = None, version: int | None = None) -> int:
-        """Store changes as the next version, its commit row last.
-
-        Changes of one ``kind`` go straight to their folder; mixed ones are
-        sorted by kind first."""
         if version is None:
-            stored = read_if_present(self.spark, self.path)
-            last = None if stored is None else stored.where(F.col("_branch") == self.branch).agg(F.max("_version")).first()[0]
-            version = 0 if last is None else last + 1
-        folder = f"{self.path}/_branch={self.branch}/_version={version}"
-        stamps = {"_commit_ts": F.lit(datetime.datetime.now(datetime.timezone.utc)),
-                  "_operation": F.lit(operation), "_copied_version": F.lit(copied_version).cast("bigint")}
-        stamped = changes.drop("_branch", "_version").withColumns(stamps)
-        if kind:
-            stamped.drop("_change").write.parquet(f"{folder}/_change={kind}")
+            return self.rows.where("valid_to IS NULL").drop(*SPAN)
+        self._require(version)
+        return self.rows.where(_valid_at(version)).drop(*SPAN)
+
+    def _changed(self, operation: str, ends: Column, returns: Column | None = None,
+                 values: Mapping[str, Column] | None = None) -> History:
+        """The next version: rows that meet ``ends`` are taken out, and those that
+        meet ``returns`` come in once more, with new ``values``."""
+        at = self.current + 1
+        end = F.when(ends, F.lit(at)).otherwise(F.col("valid_to"))
+        if returns is None:
+            rows = self.rows.withColumn("valid_to", end)
         else:
-            stamped.write.partitionBy("_change").parquet(folder)
-        commit = self.spark.range(1).select(*[value.alias(name) for name, value in stamps.items()])
-        (stamped.drop("_change").limit(0).unionByName(commit, allowMissingColumns=True)
-         .write.parquet(f"{folder}/_change=commit"))
-        return version
-
-    def create(self, rows: DataFrame) -> int:
-        """Version 0: load the rows."""
-        if self._commits():
-            raise ValueError(f"{self.path} already holds a table")
-        return self._record("WRITE", _as_inserts(rows), "insert")
-
-    def append(self, rows: DataFrame) -> int:
-        """Put in more rows; their columns must be those of the table."""
-        columns = self.read().columns
-        if sorted(columns) != sorted(rows.columns):
-            raise ValueError(f"the table has the columns {columns}, the new rows {rows.columns}")
-        return self._record("WRITE", _as_inserts(rows.select(*columns)), "insert")
-
-    def update(self, assignments: Mapping[str, Column], cond: Column) -> int:
-        """Give the rows that meet ``cond`` new values (an unknown condition
-        changes nothing). Each is taken out and put in again."""
-        hit = self._rows().where(F.coalesce(cond, F.lit(False)))
-        types = dict(hit.dtypes)
-        fresh = {name: value.cast(types[name]) for name, value in assignments.items()}
-        fresh |= {"_write": F.lit(uuid.uuid4().hex), "_row": F.col("_new_row")}
-        is_new = F.col("_change") == "insert"
-        both = (hit.withColumn("_change", F.explode(F.array(F.lit("delete"), F.lit("insert"))))
-                .withColumn("_new_row", F.monotonically_increasing_id()))
-        return self._record("UPDATE", both.withColumns(
-            {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in fresh.items()}).drop("_new_row"))
-
-    def delete(self, cond: Column) -> int:
-        """Take out the rows that meet ``cond`` (an unknown condition keeps the row)."""
-        hit = self._rows().where(F.coalesce(cond, F.lit(False)))
-        return self._record("DELETE", hit, "delete")
-
-    def restore(self, version: int) -> int:
-        """Make ``version`` current again, as a new version.
-
-        Only what changed since is touched: rows put in later are taken out,
-        rows taken out later are put in again."""
-        then = self._rows(version)
-        later = self._changes([c for c in self._commits() if c._version > version])
-        added = self._rows().where(F.col("_version") > version).withColumn("_change", F.lit("delete"))
-        gone = then.join(later.where("_change = 'delete'").select(*IDENTITY), IDENTITY, "left_semi")
-        return self._record("RESTORE", added.unionByName(_as_inserts(gone)))
-
-    def branch_at(self, version: int, name: str) -> ChangeTable:
-        """A branch that shares the rows up to ``version`` and keeps its own changes."""
-        branch = ChangeTable(self.spark, self.path, name)
-        if self.branch != MAIN or branch._commits():
-            raise ValueError("branches leave the main line, each under a name of its own")
-        branch._record("BRANCH", self._rows(version).limit(0), version=version)
-        return branch
-
-    def retained(self, retain: datetime.timedelta = DEFAULT_RETENTION,
-                 allow_short_retention: bool = False) -> list[int]:
-        """Versions that expiry would keep: the current one, those committed
-        within ``retain`` of now, and those that a branch leaves from."""
+            span = lambda start, end, new: F.struct(start.alias("start"), end.alias("end"), F.lit(new).alias("new"))
+            old, new = span(F.col("valid_from"), end, False), span(F.lit(at), F.lit(None).cast("int"), True)
+            types = dict(self.rows.dtypes)
+            fresh = {name: F.when(F.col("_span.new"), value.cast(types[name])).otherwise(F.col(name))
+                     for name, value in (values or {}).items()}
+            rows = (self.rows.withColumn("_span", F.explode(F.when(returns, F.array(old, new)).otherwise(F.array(old))))
+                    .withColumns(fresh | {"valid_from": F.col("_span.start"), "valid_to": F.col("_span.end")}).drop("_span"))
+        return History(rows, (*self.versions, (at, _now(), operation)))
+
+    def update(self, assignments: Mapping[str, Column], cond: Column) -> History:
+        """Give the rows that meet ``cond`` new values; an unknown condition changes nothing."""
+        hit = F.col("valid_to").isNull() & F.coalesce(cond, F.lit(False))
+        return self._changed("UPDATE", hit, hit, assignments)
+
+    def delete(self, cond: Column) -> History:
+        """Take out the rows that meet ``cond``; an unknown condition keeps the row."""
+        return self._changed("DELETE", F.col("valid_to").isNull() & F.coalesce(cond, F.lit(False)))
+
+    def restore(self, version: int) -> History:
+        """Make ``version`` current again. Rows that are in both states stay untouched."""
+        self._require(version)
+        then, now = _valid_at(version), F.col("valid_to").isNull()
+        return self._changed("RESTORE", now & ~then, then & ~now)
+
+    def branch(self, version: int) -> History:
+        """A history of its own that goes on from ``version``."""
+        self._require(version)
+        rows = self.rows.where(F.col("valid_from") <= version).withColumn(
+            "valid_to", F.when(F.col("valid_to") <= version, F.col("valid_to")))
+        return History(rows, tuple(v for v in self.versions if v[0] <= version))
+
+    def summary(self) -> DataFrame:
+        """One row per version: commit time, operation, rows added and removed.
+
+        After an expiry, only rows that are still held count."""
+        spark = self.rows.sparkSession
+        spans = self.rows.groupBy(*SPAN).agg(F.count(F.lit(1)).alias("n"))
+        ends = spans.select(F.explode(F.array(
+            F.struct(F.col("valid_from").alias("version"), F.col("n").alias("added"), F.lit(0).cast("bigint").alias("removed")),
+            F.struct(F.col("valid_to").alias("version"), F.lit(0).cast("bigint").alias("added"), F.col("n").alias("removed")))
+        ).alias("end")).select("end.*")
+        counts = ends.groupBy("version").agg(F.sum("added").alias("rows_added"), F.sum("removed").alias("rows_removed"))
+        return (spark.createDataFrame(list(self.versions), VERSIONS).join(counts, "version", "left")
+                .fillna(0, ["rows_added", "rows_removed"]).orderBy("version"))
+
+    def retained(self, retain: datetime.timedelta = DEFAULT_RETENTION, allow_short_retention: bool = False,
+                 keep: Sequence[int] = ()) -> list[int]:
+        """Versions that expiry leaves: the current one, those committed within
+        ``retain`` of now, and those in ``keep``, such as the start of a branch."""
         if retain < DEFAULT_RETENTION and not allow_short_retention:
             raise ValueError(f"retention under {DEFAULT_RETENTION.days} days needs an override")
-        oldest = datetime.datetime.now(datetime.timezone.utc) - retain
-        stored = self.spark.read.parquet(self.path)
-        branched = {r._version for r in stored.where("_operation = 'BRANCH' AND _change = 'commit'")
-                    .select("_version").collect()}
-        commits = self._commits()
-        return [c._version for c in commits if c is commits[-1] or c._version in branched
-                or c._commit_ts.astimezone(datetime.timezone.utc) > oldest]
-
-    def expire(self, path: str, retain: datetime.timedelta = DEFAULT_RETENTION,
-               allow_short_retention: bool = False) -> ChangeTable:
-        """The table without its expired versions, written to ``path``.
-
-        Changes of an expired version move to the next one kept; a row put in
-        and taken out between two kept versions goes. With nothing to expire
-        the table itself is returned. The old folder is the caller's to drop."""
-        if self.branch != MAIN:
-            raise ValueError("history is expired on the main line")
-        kept = self.retained(retain, allow_short_retention)
-        if kept == self.versions():
-            return self
-        stored = self.spark.read.parquet(self.path)
-        next_kept = F.array_min(F.filter(F.lit(kept), lambda v: v >= F.col("_version")))
-        moved = self._changes(self._commits()).where("_change <> 'commit'").withColumn("_version", next_kept)
-        key = [*IDENTITY, "_version"]
-        inserts, deletes = moved.where("_change = 'insert'"), moved.where("_change = 'delete'")
-        rest = stored.where((F.col("_branch") != MAIN) | (F.col("_change") == "commit") & F.col("_version").isin(kept))
-        (inserts.join(deletes.select(*key), key, "left_anti")
-         .unionByName(deletes.join(inserts.select(*key), key, "left_anti")).unionByName(rest)
-         .write.partitionBy(*PLACE).parquet(path))
-        return ChangeTable(self.spark, path)
-
-    def copy_to(self, path: str) -> ChangeTable:
-        """An independent copy at ``path``. The first run copies the current
-        rows, later runs only the versions committed since the last one; the
-        copy's own changes stay."""
-        copy = ChangeTable(self.spark, path)
-        commits, copied = self._commits(), [c._copied_version for c in copy._commits() if c._copied_version is not None]
-        if not copied:
-            copy._record("CLONE", self._rows(), "insert", copied_version=commits[-1]._version)
-            return copy
-        if max(copied) not in [c._version for c in commits]:
-            raise VersionNotFound(f"version {max(copied)}, the last one copied, has expired: make a new copy")
-        for commit in commits:
-            if commit._version > max(copied):
-                copy._record(commit._operation, self._changes([commit]).where("_change <> 'commit'"),
-                             copied_version=commit._version)
-        return copy
+        oldest = _now() - retain
+        return [v for v, time, _ in self.versions if v == self.current or v in keep or time > oldest]
+
+    def expire(self, retain: datetime.timedelta = DEFAULT_RETENTION, allow_short_retention: bool = False,
+               keep: Sequence[int] = ()) -> History:
+        """The history without its expired versions and the rows that only they held."""
+        kept = self.retained(retain, allow_short_retention, keep)
+        return History(self.rows.where(F.exists(F.lit(kept), _valid_at)), tuple(v for v in self.versions if v[0] in kept))
+
+    def store(self, path: str) -> History:
+        """Write everything to the new folder ``path``, the versions last, and read it from there."""
+        self.rows.write.partitionBy("valid_to").parquet(f"{path}/rows")
+        self.rows.sparkSession.createDataFrame(list(self.versions), VERSIONS).coalesce(1).write.parquet(f"{path}/versions")
+        return load(self.rows.sparkSession, path, self.rows.schema)
+
+
+def begin(rows: DataFrame) -> History:
+    """A history whose version 0 holds ``rows``."""
+    if {c.lower() for c in rows.columns} & {*SPAN, "_span"}:
+        raise ValueError(f"the columns {SPAN} and _span are taken")
+    return History(rows.withColumns({"valid_from": F.lit(0), "valid_to": F.lit(None).cast("int")}), ((0, _now(), "WRITE"),))
+
+
+def load(spark: SparkSession, path: str, schema: StructType | None = None) -> History:
+    """The history stored in ``path``; ``schema`` is needed only if it holds no row."""
+    schema = schema or StructType([f for f in spark.read.parquet(f"{path}/rows").schema if f.name != "valid_to"]).add("valid_to", "integer")
+    versions = spark.read.parquet(f"{path}/versions").orderBy("version").collect()
+    return History(spark.read.schema(schema).parquet(f"{path}/rows"),
+                   tuple((v.version, v.commit_ts.astimezone(datetime.timezone.utc), v.operation) for v in versions))
+
+
+def topped_up(copy: DataFrame, source: History, since: int) -> DataFrame:
+    """``copy``, taken from ``source`` at version ``since``, with all later changes.
+
+    Only rows that came or went after ``since`` are read from the source. One equal row
+    of the copy goes for each that went; the copy's other rows, its own included, stay."""
+    source._require(since)
+    then, now = _valid_at(since), F.col("valid_to").isNull()
+    added, gone = source.rows.where(now & ~then).drop(*SPAN), source.rows.where(then & ~now).drop(*SPAN)
+    # Rows unlike any that went need no counting.
+    key = F.xxhash64(*copy.columns)
+    keys = gone.select(key.alias("_key")).distinct()
+    keyed = copy.withColumn("_key", key)
+    rest = keyed.join(keys, "_key", "left_semi").drop("_key").exceptAll(gone.select(*copy.columns))
+    return keyed.join(keys, "_key", "left_anti").drop("_key").unionByName(rest).unionByName(added)

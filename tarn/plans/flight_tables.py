@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import layout
 from tarn.operators import tables as tb
-from tarn.operators.history import ChangeTable
+from tarn.operators.history import History, begin, topped_up
 from tarn.session import work_dir
 from tarn.sources import files, schemas
 
@@ -27,79 +27,76 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
     return files.read_table(spark, root, "flights")
 
 
-def build_history(spark: SparkSession, root: str, upto: int = 3) -> ChangeTable:
-    """The flight table with versions 0..``upto`` of the carrier-fix history."""
-    t = ChangeTable(spark, work_dir(spark, "flights_versioned"))
-    t.create(flights(spark, root))
+def carrier_fix(spark: SparkSession, root: str, upto: int = 3) -> History:
+    """The flight table with versions 0..``upto`` of the carrier fix."""
+    renamed, new_code = {"Carrier": F.lit(NEW_CARRIER)}, F.col("Carrier") == NEW_CARRIER
+    table = begin(flights(spark, root))
     if upto >= 1:
-        t.update({"Carrier": F.lit(NEW_CARRIER)}, F.col("Carrier") == OLD_CARRIER)
+        table = table.update(renamed, F.col("Carrier") == OLD_CARRIER)
     if upto >= 2:
-        t.delete(F.col("Carrier") == NEW_CARRIER)
+        table = table.delete(new_code)
     if upto >= 3:
-        t.restore(1)
-    return t
+        table = table.restore(1)
+    return table.store(work_dir(spark, "flights_versioned"))
 
 
 def flights_version_as_of(spark: SparkSession, root: str, v: int = 1) -> DataFrame:
     """The flight table as it stood at version ``v`` of the history."""
-    return build_history(spark, root).read(v)
+    return carrier_fix(spark, root).read(v)
 
 
 def flights_update_carrier(spark: SparkSession, root: str, old: str = OLD_CARRIER,
                            new: str = NEW_CARRIER) -> DataFrame:
     """Rename one carrier code, recorded as a new version."""
-    t = build_history(spark, root, upto=0)
-    t.update({"Carrier": F.lit(new)}, F.col("Carrier") == old)
-    return t.read()
+    table = begin(flights(spark, root)).update({"Carrier": F.lit(new)}, F.col("Carrier") == old)
+    return table.store(work_dir(spark, "flights_updated")).read()
 
 
 def flights_delete_carrier(spark: SparkSession, root: str, carrier: str = OLD_CARRIER) -> DataFrame:
     """Remove one carrier's flights, recorded as a new version."""
-    t = build_history(spark, root, upto=0)
-    t.delete(F.col("Carrier") == carrier)
-    return t.read()
+    table = begin(flights(spark, root)).delete(F.col("Carrier") == carrier)
+    return table.store(work_dir(spark, "flights_deleted")).read()
 
 
 def flights_restore_version(spark: SparkSession, root: str, v: int = 1) -> DataFrame:
     """After versions 0-2, make version ``v`` current again as version 3."""
-    t = build_history(spark, root, upto=2)
-    t.restore(v)
-    return t.read()
+    return carrier_fix(spark, root, upto=2).restore(v).store(work_dir(spark, "flights_restored")).read()
 
 
 def flights_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Operation and rows added and removed for each version."""
-    return build_history(spark, root).history()
+    return carrier_fix(spark, root).summary()
 
 
 def flights_expire_history(spark: SparkSession, root: str,
                            retain: datetime.timedelta = datetime.timedelta(days=7),
                            dry_run: bool = False, allow_short_retention: bool = False) -> DataFrame:
     """Versions still readable after expiring history older than ``retain``."""
-    t = build_history(spark, root)
-    if dry_run:
-        kept = t.retained(retain, allow_short_retention)
-    else:
-        kept = t.expire(work_dir(spark, "flights_expired"), retain, allow_short_retention).versions()
+    table = carrier_fix(spark, root)
+    kept = table.retained(retain, allow_short_retention)
+    if not dry_run:
+        left = table.expire(retain, allow_short_retention).store(work_dir(spark, "flights_expired"))
+        kept = [v for v, _, _ in left.versions]
     return spark.createDataFrame([(v, True) for v in kept], "version bigint, readable boolean")
 
 
 def flights_deep_copy(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the table, change the source (versions 1 and 2), copy again:
-    the second run copies only the newer versions."""
-    src = build_history(spark, root, upto=0)
+    """Copy the table, change the source (versions 1 and 2), then bring the copy
+    up to date with the rows that came or went since."""
     path = work_dir(spark, "flights_copy")
-    src.copy_to(path)
-    src.update({"Carrier": F.lit(NEW_CARRIER)}, F.col("Carrier") == OLD_CARRIER)
-    src.delete(F.col("Carrier") == NEW_CARRIER)
-    return src.copy_to(path).read()
+    source = begin(flights(spark, root)).store(work_dir(spark, "flights_source"))
+    copied = source.current
+    source.read().write.parquet(f"{path}/{copied}")
+    source = (source.update({"Carrier": F.lit(NEW_CARRIER)}, F.col("Carrier") == OLD_CARRIER)
+              .delete(F.col("Carrier") == NEW_CARRIER).store(work_dir(spark, "flights_source")))
+    topped_up(spark.read.parquet(f"{path}/{copied}"), source, copied).write.parquet(f"{path}/{source.current}")
+    return spark.read.parquet(f"{path}/{source.current}")
 
 
 def flights_branch(spark: SparkSession, root: str) -> DataFrame:
     """Branch at version 1 and delete the renamed rows on the branch only."""
-    branch = build_history(spark, root, upto=1).branch_at(1, "without_renamed")
-    branch.delete(F.col("Carrier") == NEW_CARRIER)
-    return branch.read()
+    branch = carrier_fix(spark, root, upto=1).branch(1).delete(F.col("Carrier") == NEW_CARRIER)
+    return branch.store(work_dir(spark, "flights_without_renamed")).read()
 
 
 # ------------------------------------------------------ plain table changes

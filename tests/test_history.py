@@ -3,88 +3,85 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.operators.history import ChangeTable, VersionNotFound
+from tarn.operators.history import VersionNotFound, begin, load, topped_up
 from tarn.session import work_dir
 
 from sorted_rows import rows
 
 DATA = [("KM", 1), ("KM", 1), ("AA", None), (None, 2), ("KM", None)]
+NOW = datetime.timedelta(0)
 
 
-def _table(spark):
-    t = ChangeTable(spark, work_dir(spark, "t_hist"))
-    t.create(spark.createDataFrame(DATA, "c string, x int"))
-    t.update({"c": F.lit("KM-01")}, F.col("c") == "KM")
-    t.delete(F.col("c") == "KM-01")
-    t.restore(1)
-    return t
+def _start(spark):
+    return begin(spark.createDataFrame(DATA, "c string, x int"))
 
 
-def test_versions_are_exact_multisets(spark):
-    t = _table(spark)
-    v0 = sorted(DATA, key=repr)
+def _renamed(table):
+    return table.update({"c": F.lit("KM-01")}, F.col("c") == "KM")
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    """Four versions, each stored by itself."""
+    t = _start(spark).store(work_dir(spark, "t0"))
+    t = _renamed(t).store(work_dir(spark, "t1"))
+    t = t.delete(F.col("c") == "KM-01").store(work_dir(spark, "t2"))
+    return t.restore(1).store(work_dir(spark, "t3"))
+
+
+def test_versions_are_exact_multisets(table):
     v1 = sorted([("KM-01" if c == "KM" else c, x) for c, x in DATA], key=repr)
-    v2 = sorted([r for r in v1 if r[0] != "KM-01"], key=repr)
-    assert rows(t.read(0)) == v0
-    assert rows(t.read(1)) == v1
-    assert rows(t.read(2)) == v2
-    assert rows(t.read(3)) == v1
+    assert rows(table.read(0)) == sorted(DATA, key=repr)
+    assert rows(table.read(1)) == rows(table.read(3)) == rows(table.read()) == v1
+    assert rows(table.read(2)) == [r for r in v1 if r[0] != "KM-01"]
     with pytest.raises(VersionNotFound):
-        t.read(7)
+        table.read(7)
+
+
+def test_changes_stored_together_equal_single_ones(spark, table):
+    path = work_dir(spark, "together")
+    _renamed(_start(spark)).delete(F.col("c") == "KM-01").restore(1).store(path)
+    again = load(spark, path)
+    assert rows(again.rows) == rows(table.rows)
+    assert [v[0] for v in again.versions] == [0, 1, 2, 3] and again.versions[0][1] <= again.versions[3][1]
+
+
+def test_restoring_the_first_version_takes_out_what_came_later(table):
+    back = table.restore(0)
+    assert rows(back.read()) == sorted(DATA, key=repr) and rows(back.read(3)) == rows(table.read(3))
 
 
-def test_history_counts(spark):
-    h = [(r.version, r.operation, r.rows_added, r.rows_removed) for r in _table(spark).history().collect()]
-    assert h == [(0, "WRITE", 5, 0), (1, "UPDATE", 3, 3), (2, "DELETE", 0, 3), (3, "RESTORE", 3, 0)]
+def test_summary_counts(table):
+    found = [(r.version, r.operation, r.rows_added, r.rows_removed) for r in table.summary().collect()]
+    assert found == [(0, "WRITE", 5, 0), (1, "UPDATE", 3, 3), (2, "DELETE", 0, 3), (3, "RESTORE", 3, 0)]
 
 
-def test_expiry_needs_an_override_and_keeps_the_current_rows(spark):
-    t = _table(spark)
+def test_expiry_needs_an_override_and_keeps_the_current_rows(spark, table):
     with pytest.raises(ValueError):
-        t.retained(datetime.timedelta(0))
-    assert t.retained(datetime.timedelta(0), allow_short_retention=True) == [3]
-    assert t.expire(work_dir(spark, "unused")) is t
-    left = t.expire(work_dir(spark, "t_expired"), datetime.timedelta(0), allow_short_retention=True)
-    assert left.versions() == [3]
+        table.expire(NOW)
+    assert table.retained() == [0, 1, 2, 3] and table.retained(NOW, True) == [3]
+    left = table.expire(NOW, True).store(work_dir(spark, "expired"))
     with pytest.raises(VersionNotFound):
         left.read(1)
-    assert rows(left.read()) == rows(t.read())
-
-
-def test_branch_is_isolated_and_keeps_its_version_from_expiry(spark):
-    src = _table(spark)
-    br = src.branch_at(1, "fix")
-    br.delete(F.col("c") == "KM-01")
-    assert rows(br.read()) == rows(src.read(2))
-    assert len(rows(src.read())) == 5
-    path = work_dir(spark, "t_expired")
-    left = src.expire(path, datetime.timedelta(0), allow_short_retention=True)
-    assert left.versions() == [1, 3]
-    assert rows(left.read(1)) == rows(src.read(1))
-    assert rows(left.read()) == rows(src.read())
-    assert rows(ChangeTable(spark, path, "fix").read()) == rows(br.read())
-
-
-def test_copy_takes_newer_versions_and_keeps_its_own_changes(spark):
-    src = ChangeTable(spark, work_dir(spark, "t_src"))
-    src.create(spark.createDataFrame(DATA, "c string, x int"))
-    path = work_dir(spark, "t_copy")
-    copy = src.copy_to(path)
-    copy.append(spark.createDataFrame([(9, "own")], "x int, c string"))
-    src.append(spark.createDataFrame([("new", 7)] * 7, "c string, x int"))
-    src.update({"c": F.lit("KM-01")}, F.col("c") == "KM")
-    src.copy_to(path)
-    assert rows(copy.read()) == sorted(rows(src.read()) + [("own", 9)], key=repr)
-    assert src.copy_to(path).versions() == [0, 1, 2, 3]
-    copy.delete(F.col("c").isNull())
-    assert len(rows(src.read())) == 12
-
-
-def test_a_write_without_its_commit_row_is_passed_over(spark):
-    t = _table(spark)
-    spark.read.parquet(f"{t.path}/_branch=main/_version=0/_change=insert").write.parquet(
-        f"{t.path}/_branch=main/_version=4/_change=insert")
-    assert t.versions() == [0, 1, 2, 3]
-    assert len(rows(t.read())) == 5
-    assert t.delete(F.col("c") == "AA") == 5
-    assert len(rows(t.read())) == 4
+    assert rows(left.read()) == rows(table.read()) and left.rows.count() == 5
+
+
+def test_branch_is_isolated_and_keeps_its_version_from_expiry(table):
+    branch = table.branch(1).delete(F.col("c") == "KM-01")
+    assert rows(branch.read()) == rows(table.read(2)) and rows(branch.read(1)) == rows(table.read(1))
+    assert len(rows(table.read())) == 5
+    left = table.expire(NOW, True, keep=[1])
+    assert [v[0] for v in left.versions] == [1, 3] and rows(left.read(1)) == rows(table.read(1))
+
+
+def test_copy_takes_later_changes_and_keeps_its_own(spark, table):
+    own = spark.createDataFrame([("own", 9), ("KM", 1)], "c string, x int")
+    found = topped_up(table.read(0).union(own), table, 0)
+    assert rows(found) == sorted([*rows(table.read()), ("own", 9), ("KM", 1)], key=repr)
+
+
+def test_empty_tables_and_taken_names(spark):
+    empty = _renamed(begin(spark.createDataFrame([], "c string, x int"))).store(work_dir(spark, "empty"))
+    assert rows(empty.read()) == [] and [r.rows_added for r in empty.summary().collect()] == [0, 0]
+    with pytest.raises(ValueError):
+        begin(spark.createDataFrame([(1,)], "valid_from int"))
