@@ -13,9 +13,11 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+# A second hash, modulo a prime: patterned texts can agree modulo a power of two.
+_PRIME, _ROOT = (1 << 31) - 1, 1_137_624_011
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_tables = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_tables = {name: np.ones(1, np.uint64) for name in ("up", "down", "prime up", "prime down")}
 
 
 def _powers(name: str, base: int, n: int) -> np.ndarray:
@@ -26,6 +28,14 @@ def _powers(name: str, base: int, n: int) -> np.ndarray:
     return _tables[name][:n]
 
 
+def _prime_powers(name: str, root: int, n: int) -> np.ndarray:
+    table = _tables[name]
+    while len(table) < n:
+        table = np.concatenate([table, table * np.uint64(pow(root, len(table), _PRIME)) % np.uint64(_PRIME)])
+    _tables[name] = table
+    return table[:n]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -46,6 +56,7 @@ class ByteText:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets = data, offsets
         self._prefix: np.ndarray | None = None
+        self._second: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -59,6 +70,15 @@ class ByteText:
         return mix((self._prefix[end] - self._prefix[start]) * down[start]
                    + (end - start).astype(np.uint64))
 
+    def identities(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes that also tell long patterned stretches apart, where ``hashes`` may not."""
+        n, prime = len(self.data) + 1, np.uint64(_PRIME)
+        if self._second is None:
+            terms = (self.data.astype(np.uint64) + np.uint64(1)) * _prime_powers("prime up", _ROOT, n)[:-1] % prime
+            self._second = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        down = _prime_powers("prime down", pow(_ROOT, -1, _PRIME), n)[start]
+        return mix(self.hashes(start, end) ^ mix((self._second[end] - self._second[start]) % prime * down % prime))
+
     def per_text(self, marks: np.ndarray) -> np.ndarray:
         """How many bytes of each text are marked."""
         sums = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])

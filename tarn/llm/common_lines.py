@@ -37,7 +37,7 @@ def _measure(text: ByteText) -> dict[str, np.ndarray]:
     n, inside = len(text), text.in_word()
     start, end, doc = text.words()
     per_doc = lambda which: np.bincount(which, minlength=n).astype(np.int64)
-    gram, first = windows(text.hashes(start, end), doc, 8)
+    gram, first = windows(text.identities(start, end), doc, 8)
     edge = np.zeros(len(start) + 1, np.int64)
     again = first[repeated(within(gram, doc[first]))]
     np.add.at(edge, again, 1)
@@ -51,12 +51,12 @@ def _measure(text: ByteText) -> dict[str, np.ndarray]:
     a, b, owner, nth, words = a[full], b[full], owner[full], nth[full], words[full]
     # Normalised line: lower case, from its first to its last word.
     first_word = np.searchsorted(start, a)
-    line = _lowered(text).hashes(start[first_word], end[first_word + words - 1])
+    line = _lowered(text).identities(start[first_word], end[first_word + words - 1])
     return {
-        "text_hash": signed(text.hashes(text.offsets[:-1], text.offsets[1:])),
+        "text_hash": signed(text.identities(text.offsets[:-1], text.offsets[1:])),
         "n_words": per_doc(doc), "word_chars": text.per_text(inside & text.characters()),
         "n_symbols": text.per_text(_SYMBOL[text.data]),
-        "n_dup_lines": per_doc(owner[seen_before(within(text.hashes(a, b), owner))]),
+        "n_dup_lines": per_doc(owner[seen_before(within(text.identities(a, b), owner))]),
         "n_repeat_words": per_doc(doc[covered]),
         "owner": owner, "line": signed(line),
         "words": words.astype(np.int32), "nth": nth.astype(np.int32),
