@@ -24,8 +24,8 @@ from tarn.session import work_dir
 SHINGLE = 5
 # A pair at similarity 0.8 shares no band with probability (1 - 0.8^7)^32 = 0.0006.
 BANDS, ROWS = 32, 7
-# Bands with more documents than FEW are searched in sorted order, once for each of ORDERS.
-FEW, ORDERS, HEAD = 16, 48, 6
+# In bands with more documents than FEW, pairs are found by their rare shingles.
+FEW = 16
 
 
 def shingles(text: ByteText, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -73,30 +73,28 @@ def signatures(item: np.ndarray, weight: np.ndarray, doc: np.ndarray, n: int, re
     return winner.reshape(n, registers)
 
 
-def _signed_texts(text: ByteText) -> np.ndarray:
-    """The registers of each text, as an array (texts, BANDS * ROWS)."""
+def _distinct(text: ByteText) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text index of each text's distinct shingles, text by text."""
     gram, doc = shingles(text)
     _, at = np.unique(within(gram, doc), return_index=True)
     at = at[np.argsort(doc[at], kind="stable")]
-    return signatures(gram[at], np.ones(len(at)), doc[at], len(text), BANDS * ROWS)
+    return gram[at], doc[at]
+
 
+def _signed_texts(text: ByteText) -> np.ndarray:
+    """The registers of each text, as an array (texts, BANDS * ROWS)."""
+    gram, doc = _distinct(text)
+    return signatures(gram, np.ones(len(gram)), doc, len(text), BANDS * ROWS)
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's registers in several random orders: a key of the first
-    few, and the others as bytes to sort by."""
-    draw = np.random.default_rng(7)
-    orders = [draw.permutation(BANDS * ROWS)[:32] for _ in range(ORDERS)]
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each document, with the document and its group."""
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
         for first, text in pieces(batch.column("text")):
-            sign, own = _signed_texts(text), pa.array(ids[first:first + len(text)])
-            for k, order in enumerate(orders):
-                head = np.full(len(text), k, np.uint64)
-                for register in order[:HEAD]:
-                    head = mix(head ^ sign[:, register]) + np.uint64(k)
-                tail = mix(sign[:, order[HEAD:]]).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays([own, pa.array(signed(head)), pa.array([row.tobytes() for row in tail], pa.binary())],
-                                                 names=["a", "head", "tail"])
+            own = batch.slice(first, len(text))
+            gram, doc = _distinct(text)
+            yield pa.RecordBatch.from_arrays([own.column("a").take(pa.array(doc)), own.column("of").take(pa.array(doc)), pa.array(signed(gram))],
+                                             names=["a", "of", "gram"])
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +136,36 @@ def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
             yield own.select(["a", "b"]).filter(pa.array(common >= least * (size[0] + size[1] - common)))
 
 
+def sharing_rare(grams: DataFrame, similarity: float) -> DataFrame:
+    """(a, b), b < a: every pair of documents of different groups whose sets of
+    shingles can have a Jaccard similarity of ``similarity``, and few others.
+
+    ``grams`` has one row (a, of, gram) per document, its group and shingle. All
+    documents list their shingles in one order, the rarest first. Sets that are
+    alike enough share so many that the first common one stands early in both lists,
+    with enough left behind it. Shingles that most documents hold stand late, so
+    they bring no pairs together."""
+    held = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("of").alias("low"), F.max("of").alias("high"))
+    # A shingle of one group comes first: no pair in question shares it.
+    own = Window.partitionBy("a")
+    placed = (grams.join(held.where("low < high").select("gram", "n"), "gram", "left")
+              .withColumns({"place": F.row_number().over(own.orderBy(F.asc_nulls_first("n"), "gram")), "size": F.count(F.lit(1)).over(own)})
+              .where("n is not null"))
+    both = 2 * similarity / (1 + similarity)
+
+    def early(share: float):
+        """Whether at least ``share`` of the document's shingles stand from here on."""
+        return F.col("size") - F.col("place") + 1 >= share * F.col("size") - 1e-6
+
+    small = placed.where(early(both)).drop("n")
+    large = placed.where(early(similarity)).select("gram", *(F.col(c).alias(f"{c}_b") for c in ("a", "of", "place", "size")))
+    left = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) + 1
+    meet = ((small["gram"] == large["gram"]) & (F.col("of") != F.col("of_b"))
+            & (F.struct("size", "a") < F.struct("size_b", "a_b")) & (F.col("size") >= similarity * F.col("size_b") - 1e-6)
+            & (left >= both / 2 * (F.col("size") + F.col("size_b")) - 1e-6))
+    return small.join(large, meet).select(F.greatest("a", "a_b").alias("a"), F.least("a", "a_b").alias("b")).distinct()
+
+
 def near_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(a, b): b is the smallest doc_id among the near duplicates of a, for
     every a that is not the smallest itself.
@@ -145,10 +173,8 @@ def near_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     First each document is compared with one other of each band, the centre,
     so a group of n copies needs about n comparisons. Where a small band still
     holds documents of several groups, all of them are compared. In a large one,
-    most are alike, but not enough. There, documents are sorted by their registers
-    in several random orders, and neighbours of different groups are compared: they
-    share the longest run of registers, so the most alike meet first. The work
-    grows with the number of documents, not of pairs."""
+    most are alike, but not enough. There, ``sharing_rare`` leaves out only pairs
+    that cannot reach the similarity."""
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
 
@@ -191,13 +217,8 @@ def near_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     close = small.join(other, "band").where("b < a and of != of_b").select("a", "b")
 
     many = rest.join(sizes.where(F.col("size") > FEW), "band").select("a", "of").distinct()
-    ordered = texts.join(many.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        _orders, "a long, head long, tail binary").join(many, "a")
-    place = Window.partitionBy("head").orderBy("tail", "a")
-    before = ordered.withColumn("before", F.array(*(F.lag(F.struct("a", "of"), k).over(place) for k in (1, 2))))
-    others = F.filter("before", lambda near: near["of"] != F.col("of"))
-    beside = before.withColumn("others", others).where(F.size("others") > 0).select("a", F.explode("others.a").alias("b"))
-    beside = beside.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    grams = stored(texts.withColumnRenamed("doc_id", "a").join(many, "a").mapInArrow(_grams, "a long, of long, gram long"), "grams")
+    beside = sharing_rare(grams, similarity)
 
     pairs = stored(close.union(beside).distinct().join(tested, ["a", "b"], "left_anti"), "pairs-1")
     return components(groups.union(linked(pairs)))
