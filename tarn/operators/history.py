@@ -20,9 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarn.sources.files import open_folders
+
 SPAN = ["valid_from", "valid_to"]
 VERSIONS = "version bigint, commit_ts timestamp, operation string"
 DEFAULT_RETENTION = datetime.timedelta(days=7)
+# Open files take memory; a task that meets more versions than this sorts the rest of its rows.
+MOST_OPEN = 16
 
 
 class VersionNotFound(ValueError):
@@ -130,7 +134,8 @@ class History:
 
     def store(self, path: str) -> History:
         """Write everything to the new folder ``path``, the versions last, and read it from there."""
-        self.rows.write.partitionBy("valid_to").parquet(f"{path}/rows")
+        with open_folders(self.rows.sparkSession, min(len(self.versions) + 1, MOST_OPEN)):
+            self.rows.write.partitionBy("valid_to").parquet(f"{path}/rows")
         self.rows.sparkSession.createDataFrame(list(self.versions), VERSIONS).coalesce(1).write.parquet(f"{path}/versions")
         return load(self.rows.sparkSession, path, self.rows.schema)
 

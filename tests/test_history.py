@@ -3,6 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.operators import measure
 from tarn.operators.history import VersionNotFound, begin, load, topped_up
 from tarn.session import work_dir
 
@@ -85,3 +86,14 @@ def test_empty_tables_and_taken_names(spark):
     assert rows(empty.read()) == [] and [r.rows_added for r in empty.summary().collect()] == [0, 0]
     with pytest.raises(ValueError):
         begin(spark.createDataFrame([(1,)], "valid_from int"))
+
+
+def test_storing_versions_sorts_no_rows(spark):
+    """A sort of all rows by version would spill to disk on a large table."""
+    base = work_dir(spark, "t_unsorted")
+    table = begin(spark.range(100).withColumn("name", F.lit("a"))).delete(F.col("id") % 3 == 0)
+    with measure.event_log(spark, f"{base}/events"):
+        stored = table.store(f"{base}/table")
+    plans = spark.read.text(f"{base}/events").where("value like '%physicalPlanDescription%' and value like '%valid_to%'")
+    assert plans.count() and plans.where("value like '%Sort%'").isEmpty()
+    assert stored.read().count() == 66 and stored.read(0).count() == 100
