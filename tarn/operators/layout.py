@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
+# One task sorts the rows of a clustered file, which take far more memory than on disk.
+SORTED_ROWS = 2_000_000
 
 
 def path_bytes(spark: SparkSession, path: str) -> int:
@@ -110,8 +112,10 @@ def cluster_zorder(df: DataFrame, cols: Sequence[str], n_files: int) -> DataFram
 
     Rows are range-partitioned on the Z-order key into ``n_files`` partitions
     and sorted within each, so every file covers a narrow range of every
-    chosen column and file statistics let filters skip most files."""
+    chosen column and file statistics let filters skip most files. There are more
+    files than ``n_files`` if one would hold more than ``SORTED_ROWS`` rows."""
     key = zorder_key(df, cols)
+    n_files = max(n_files, math.ceil(df.count() / SORTED_ROWS))
     return (df.withColumn("__z", key).repartitionByRange(n_files, "__z")
             .sortWithinPartitions("__z", *cols).drop("__z"))
 

@@ -52,6 +52,14 @@ def test_zorder_keeps_rows_and_narrows_file_ranges(spark):
     assert sum(r.span for r in per_file) / len(per_file) < 0.8 * 550
 
 
+def test_clustered_files_hold_no_more_rows_than_a_task_sorts(spark, monkeypatch):
+    monkeypatch.setattr(layout, "SORTED_ROWS", 500)
+    base = work_dir(spark, "t_zorder_rows")
+    layout.write_clustered(spark.range(4000).select((F.col("id") % 997).alias("delay")), ["delay"], 1, base)
+    sizes = [r["count"] for r in spark.read.parquet(base).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 8 and max(sizes) < 1000
+
+
 def test_exact_auc_matches_brute_force(spark):
     rnd = random.Random(5)
     data = [(float(rnd.randint(0, 20)) if rnd.random() > 0.05 else None, rnd.choice([0, 1]))
