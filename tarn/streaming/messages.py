@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tarn.sources.files import open_folders
 from tarn.streaming.ingest import run_to_end, start
 
 
@@ -24,16 +25,20 @@ def json_bodies(df: DataFrame) -> DataFrame:
 
 def publish_messages(stream: DataFrame, sink: str, checkpoint: str, partitions: int = 15,
                      trigger: str = "available_now", name: str | None = None) -> StreamingQuery:
-    """Stream rows out as JSON bodies over ``partitions`` partitions."""
-    bodies = json_bodies(stream).repartition(partitions)
-    writer = (bodies.writeStream.format("text").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return run_to_end(start(writer, trigger, name=name, path=sink))
+    """Stream rows out as JSON bodies over ``partitions`` partitions.
+
+    A partition is a folder of compressed files. A message's text decides on its
+    partition, so each task writes to all of them and no row moves between tasks."""
+    bodies = json_bodies(stream).withColumn("partition", F.pmod(F.xxhash64("body"), F.lit(partitions)))
+    writer = (bodies.writeStream.format("text").outputMode("append").partitionBy("partition")
+              .option("compression", "gzip").option("checkpointLocation", checkpoint))
+    with open_folders(stream.sparkSession, partitions):
+        return run_to_end(start(writer, trigger, name=name, path=sink))
 
 
 def read_messages(spark: SparkSession, sink: str) -> DataFrame:
     """Published bodies as a batch table."""
-    return spark.read.text(sink).withColumnRenamed("value", "body")
+    return spark.read.text(sink).select(F.col("value").alias("body"))
 
 
 def consume_messages(spark: SparkSession, bus: str, schema: StructType, table: str,
@@ -83,7 +88,8 @@ class Relay:
         """Store all messages that arrived since the last call, from the earliest."""
         fmt, options = self.source
         raw = self.spark.readStream.format(fmt).options(**options).load()
-        writer = (raw.writeStream.format("parquet").option("checkpointLocation", f"{self.store}/_checkpoints/land"))
+        writer = (raw.writeStream.format("parquet").option("compression", "zstd")
+                  .option("checkpointLocation", f"{self.store}/_checkpoints/land"))
         return run_to_end(start(writer, trigger, path=f"{self.store}/messages"))
 
     def decoded(self, schema: StructType) -> DataFrame:

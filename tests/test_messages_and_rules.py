@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sorted_rows import rows
 from tarn.functions.json import valid_json
+from tarn.operators import measure
 from tarn.operators import tables as tb
 from tarn.plans import click_streams, clickstream, flight_layouts, flight_streams, reports
 from tarn.plans.flights import flights
@@ -100,6 +101,17 @@ def test_published_bodies_are_the_flights(spark, data_root):
     assert rows(read.select("f.*")) == rows(table)
 
 
+def test_messages_are_spread_without_moving_rows(spark):
+    base = work_dir(spark, "t_spread")
+    spark.range(200, numPartitions=2).write.parquet(f"{base}/source")
+    with measure.event_log(spark, f"{base}/events"):
+        messages.publish_messages(ingest.table_stream(spark, f"{base}/source"), f"{base}/sink", f"{base}/_checkpoints", partitions=5)
+    assert spark.read.text(f"{base}/sink").select("partition").distinct().count() == 5
+    assert messages.read_messages(spark, f"{base}/sink").distinct().count() == 200
+    plans = spark.read.text(f"{base}/events").where("value like '%physicalPlanDescription%'")
+    assert plans.count() and plans.where("value like '%Exchange%'").isEmpty()
+
+
 def test_layouts_give_equal_answers_for_different_bytes(spark, data_root):
     found = flight_layouts.compare_layouts(spark, f"{data_root}/sf0.01").collect()
     assert len(found) == 24
