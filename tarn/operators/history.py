@@ -134,7 +134,7 @@ class History:
 
     def store(self, path: str) -> History:
         """Write everything to the new folder ``path``, the versions last, and read it from there."""
-        with open_folders(self.rows.sparkSession, min(len(self.versions) + 1, MOST_OPEN)):
+        with open_folders(self.rows.sparkSession, min(len(self.versions), MOST_OPEN)):
             self.rows.write.partitionBy("valid_to").parquet(f"{path}/rows")
         self.rows.sparkSession.createDataFrame(list(self.versions), VERSIONS).coalesce(1).write.parquet(f"{path}/versions")
         return load(self.rows.sparkSession, path, self.rows.schema)
