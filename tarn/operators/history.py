@@ -27,6 +27,8 @@ VERSIONS = "version bigint, commit_ts timestamp, operation string"
 DEFAULT_RETENTION = datetime.timedelta(days=7)
 # Open files take memory; a task that meets more versions than this sorts the rest of its rows.
 MOST_OPEN = 16
+# Bits that tell which rows may have gone from a source: 16 MB.
+SLOTS = 2 ** 27
 
 
 class VersionNotFound(ValueError):
@@ -163,9 +165,13 @@ def topped_up(copy: DataFrame, source: History, since: int) -> DataFrame:
     source._require(since)
     then, now = _valid_at(since), F.col("valid_to").isNull()
     added, gone = source.rows.where(now & ~then).drop(*SPAN), source.rows.where(then & ~now).drop(*SPAN)
-    # Rows unlike any that went need no counting.
-    key = F.xxhash64(*copy.columns)
-    keys = gone.select(key.alias("_key")).distinct()
-    keyed = copy.withColumn("_key", key)
-    rest = keyed.join(keys, "_key", "left_semi").drop("_key").exceptAll(gone.select(*copy.columns))
-    return keyed.join(keys, "_key", "left_anti").drop("_key").unionByName(rest).unionByName(added)
+    # Rows unlike any that went need no counting. Each row has a bit by its hash; the bits of
+    # those that went are few bytes however many they are, so the copy's other rows stay in place.
+    slot = F.pmod(F.xxhash64(*copy.columns), F.lit(SLOTS))
+    bucket, bit = F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot)
+    marks = gone.select(bucket, bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    keyed = copy.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(marks), "_bucket", "left")
+    rest = keyed.where(marked).select(*copy.columns).exceptAll(gone.select(*copy.columns))
+    return keyed.where(~marked).select(*copy.columns).unionByName(rest).unionByName(added)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import measure
 from tarn.operators.history import VersionNotFound, begin, load, topped_up
-from tarn.session import work_dir
+from tarn.session import setting, work_dir
 
 from sorted_rows import rows
 
@@ -81,6 +81,16 @@ def test_copy_takes_later_changes_and_keeps_its_own(spark, table):
     assert rows(found) == sorted([*rows(table.read()), ("own", 9), ("KM", 1)], key=repr)
 
 
+def test_top_up_leaves_rows_that_stay_in_place(spark):
+    """However many rows went, the copy's other rows are neither shuffled nor sorted for a join."""
+    begun = begin(spark.range(3000).withColumn("name", F.when(F.col("id") % 2 == 0, F.lit("a")))).store(work_dir(spark, "t_many"))
+    source = begun.delete(F.col("id") % 3 == 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = topped_up(begun.read(), source, 0)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+        assert rows(found) == rows(source.read())
+
+
 def test_empty_tables_and_taken_names(spark):
     empty = _renamed(begin(spark.createDataFrame([], "c string, x int"))).store(work_dir(spark, "empty"))
     assert rows(empty.read()) == [] and [r.rows_added for r in empty.summary().collect()] == [0, 0]
