@@ -5,6 +5,7 @@ from tarn.operators import relational as rel
 from tarn.session import work_dir
 from tarn.sources import schemas
 from tarn.streaming import evolving, ingest
+from tarn.streaming.aggregates import running_mean
 
 from sorted_rows import rows
 
@@ -61,3 +62,13 @@ def test_cleaning_helpers(spark):
     assert rows(rel.fill_missing(df, {"b": "0"}), "b") == [("0",), ("T",)]
     assert rows(rel.replace_sentinels(df, {"c": {"M": "0.005"}}), "c") == [("0.005",), ("3",)]
     assert rel.drop_missing(df, ["b"]).count() == 1
+
+
+def test_running_mean_adds_up_batches_without_state_partitions(spark):
+    base = work_dir(spark, "running_mean")
+    schema = "k string, x int"
+    for batch in ([("a", 1), ("a", None), (None, 4)], [("a", 4), ("b", None), (None, 0)]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        query = running_mean(ingest.table_stream(spark, f"{base}/in", max_files=1), ["k"], "x", f"{base}/out", f"{base}/checkpoint")
+        assert query.lastProgress.stateOperators == []
+    assert rows(spark.read.parquet(f"{base}/out")) == sorted([("a", 2.5), ("b", None), (None, 2.0)], key=repr)
