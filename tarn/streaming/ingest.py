@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tarn.session import setting
+
 AUDIT_COLUMNS = ["proc_time", "source_file"]
 
 
@@ -74,13 +76,19 @@ def start(writer: DataStreamWriter, trigger: str = "available_now",
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for a drain run to stop, or for a running stream to catch up."""
-    if query.isActive:
-        try:
-            query.awaitTermination()
-        finally:
-            if query.isActive:
-                query.stop()
+    """Wait for a drain run to stop, or for a running stream to catch up.
+
+    Spark looks up a batch's files in a job of one task per file; meanwhile,
+    it uses no more tasks than run at once."""
+    spark = SparkSession.active()
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        if query.isActive:
+            try:
+                query.awaitTermination()
+            finally:
+                if query.isActive:
+                    query.stop()
     if query.exception() is not None:
         raise query.exception()
     return query

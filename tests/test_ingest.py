@@ -56,6 +56,17 @@ def test_file_ingestion_loads_each_file_once(spark):
     assert out.where(F.col("source_file").startswith("a/")).count() == 1
 
 
+def test_many_landed_files_are_looked_up_by_few_tasks(spark):
+    base = work_dir(spark, "t_many")
+    spark.range(80).selectExpr("id AS order_id").repartition(80, "order_id").write.option("maxRecordsPerFile", 1).json(f"{base}/landing")
+    query = ingest.ingest_files(spark, f"{base}/landing", schemas.ORDER, f"{base}/bronze", f"{base}/ck")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < 40
+    assert spark.read.parquet(f"{base}/bronze").count() == 80
+
+
 def test_cleaning_helpers(spark):
     df = spark.createDataFrame([("12", None, "M"), ("x", "T", "3")], "a string, b string, c string")
     assert rows(rel.cast_columns(df, {"a": "int"}), "a") == sorted([(12,), (None,)], key=repr)
